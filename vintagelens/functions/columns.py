@@ -116,5 +116,7 @@ def safe_correlation(y: Column | str, x: Column | str) -> Column:
     y, x = _col(y), _col(x)
     denom = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
     r = F.try_divide(F.regr_sxy(y, x), F.when(denom > 0, denom))
-    # Rounding can push |r| a hair above 1.
-    return F.when(F.regr_count(y, x) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # Rounding can push |r| a hair above 1.  least/greatest skip nulls, so the
+    # clamp is applied only to a defined value.
+    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when(F.regr_count(y, x) >= 2, clamped)

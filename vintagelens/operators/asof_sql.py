@@ -1,10 +1,9 @@
 """Reference SQL for as-of reads, planning and reconciliation."""
 
+from vintagelens.operators.revisions_sql import VERSIONS as _VERSIONS
 from vintagelens.sources.landing_sql import CLEAN_SNAPSHOTS, COUNTED_PAIRS
 from vintagelens.sqltext import with_ctes
 
-_VERSIONS = "SELECT DISTINCT series_id, obs_date, realtime_start, value FROM vintage_log"
-
 # Values as known on 2019-08-20.
 SNAPSHOT_AS_OF = with_ctes(
     """

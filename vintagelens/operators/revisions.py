@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vintagelens.functions import pct_of, probe_date
 from vintagelens.operators.common import as_date, date_lit
+from vintagelens.sources.vintage_log import version_order
 
 DEFAULT_START = "2012-01-01"
 DEFAULT_END = "2025-07-31"
@@ -62,8 +63,8 @@ def log_values_at_horizons(
     value at a probe is that of the latest version published on or before it
     (null when there is none or it was withdrawn); probes after
     ``known_through`` read null, so an unpublished revision never reads as
-    "unchanged".  Repeated deliveries of a version agree, so they cannot change
-    the pick.
+    "unchanged".  Repeated deliveries of a version are resolved by
+    :func:`version_order`, inside the same aggregation.
     """
     _check_range(start, end)
     rs = F.col("realtime_start")
@@ -77,7 +78,7 @@ def log_values_at_horizons(
         visible = rs <= probe
         if known_through is not None:
             visible = visible & (probe <= date_lit(known_through))
-        aggs.append(F.max_by("value", F.when(visible, rs)).alias(f"value_{k}"))
+        aggs.append(F.max_by("value", F.when(visible, version_order())).alias(f"value_{k}"))
     return rows.groupBy("series_id", "obs_date").agg(*aggs)
 
 
@@ -205,7 +206,7 @@ def missing_initial_estimates(
         .agg(
             F.min(rs).alias("first_release"),
             F.max(F.when(visible, rs)).alias("_seen"),
-            F.max_by("value", F.when(visible, rs)).alias("_v0"),
+            F.max_by("value", F.when(visible, version_order())).alias("_v0"),
         )
     )
     late = F.col("first_release") > p0

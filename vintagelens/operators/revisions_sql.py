@@ -2,8 +2,12 @@
 
 from vintagelens.sqltext import with_ctes
 
-# Every version once; copies of a version agree.
-_VERSIONS = "SELECT DISTINCT series_id, obs_date, realtime_start, value FROM vintage_log"
+# Every version once: the latest-loaded copy, a figure before a withdrawal.
+VERSIONS = """
+SELECT series_id, obs_date, realtime_start, value FROM vintage_log
+QUALIFY row_number() OVER (PARTITION BY series_id, obs_date, realtime_start
+                           ORDER BY loaded_at DESC, value IS NOT NULL DESC) = 1
+"""
 
 _MONTHS = """
 SELECT DISTINCT series_id, obs_date FROM vintage_log
@@ -49,7 +53,7 @@ FROM wide WHERE t IS NOT NULL
 
 # The 17-column revision table of every series in the log.
 REVISION_TABLE = with_ctes(
-    _MEASURES, versions=_VERSIONS, months=_MONTHS, probes=_probes("(0), (1), (2)"), known=_KNOWN, wide=_WIDE
+    _MEASURES, versions=VERSIONS, months=_MONTHS, probes=_probes("(0), (1), (2)"), known=_KNOWN, wide=_WIDE
 )
 
 # Each month's value at horizons 0, 1, 2 and 12 and its change from horizon 0.
@@ -61,7 +65,7 @@ SELECT k.series_id, k.obs_date, CAST(k.h AS INTEGER) AS horizon, k.value,
 FROM known k JOIN known b ON b.series_id = k.series_id AND b.obs_date = k.obs_date AND b.h = 0
 WHERE b.value IS NOT NULL
 """,
-    versions=_VERSIONS,
+    versions=VERSIONS,
     months=_MONTHS,
     probes=_probes("(0), (1), (2), (12)"),
     known=_KNOWN,
@@ -76,7 +80,7 @@ SELECT m.series_id, m.obs_date, m.first_release,
 FROM firsts m JOIN known k USING (series_id, obs_date)
 WHERE k.value IS NULL
 """,
-    versions=_VERSIONS,
+    versions=VERSIONS,
     months=_MONTHS,
     probes=_probes("(0)"),
     known=_KNOWN,

@@ -62,6 +62,29 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def copy_order() -> F.Column:
+    """Order of the copies of one version: the latest loaded wins, and at
+    equal load times a figure wins over a withdrawal.  Copies normally agree,
+    so this only matters for conflicting deliveries, and it makes the pick
+    independent of how rows are partitioned."""
+    return F.struct(F.col("loaded_at"), F.col("value").isNotNull())
+
+
+def version_order() -> F.Column:
+    """Order of all rows of one series-month: publication date first, then
+    :func:`copy_order`.  The maximum is the version in force, resolved."""
+    return F.struct(F.col("realtime_start"), F.col("loaded_at"), F.col("value").isNotNull())
+
+
+def resolve_versions(log: DataFrame) -> DataFrame:
+    """One row per (series_id, obs_date, realtime_start) with the value of
+    its winning copy; partial aggregation collapses copies before the
+    shuffle."""
+    return log.groupBy("series_id", "obs_date", "realtime_start").agg(
+        F.max_by("value", copy_order()).alias("value")
+    )
+
+
 def distinct_versions(valid: DataFrame) -> DataFrame:
     """One row per (series_id, obs_date, realtime_start).
 
@@ -70,7 +93,7 @@ def distinct_versions(valid: DataFrame) -> DataFrame:
     shuffle, so a hot group of copies never lands in one task whole.
     """
     return valid.groupBy("series_id", "obs_date", "realtime_start").agg(
-        F.max_by("value", "loaded_at").alias("value"),
+        F.max_by("value", copy_order()).alias("value"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         F.count(F.lit(1)).alias("copies"),
