@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelens.operators import asof, correlation, distributions, fit, revisions, stats, windows
-from vintagelens.operators.hierarchy import TOTAL_SERIES_ID, expand_supersector
+from vintagelens.operators.hierarchy import TOTAL_INDUSTRY_NAME, TOTAL_SERIES_ID, expand_supersector
 from vintagelens.operators.hierarchy import level_counts as _level_counts
 from vintagelens.operators.planning import pending_snapshots as _pending_snapshots
 from vintagelens.operators.planning import snapshot_log_agreement as _snapshot_log_agreement
 from vintagelens.operators.planning import vintage_requests as _vintage_requests
-from vintagelens.plans import datasets
+from vintagelens.plans import datasets, revision_store
 from vintagelens.session import scratch_path
 from vintagelens.sources import api_responses as responses_src
 from vintagelens.sources import classification, vintage_log
+from vintagelens.sources.tables import write_csv
 
 # Parameters of the standard drill-down and of the windows used by reports.
 DETAIL_CODE = "30"
@@ -112,7 +113,11 @@ def snapshot_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vintage_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return asof.vintage_panel(log_table(spark, tables_dir), "2012-02-07", "2025-09-07")
+    """The vintage matrix, written partitioned by as-of date."""
+    panel = asof.vintage_panel(log_table(spark, tables_dir), "2012-02-07", "2025-09-07")
+    path = scratch_path(spark, "vintage-panel")
+    panel.hint("rebalance", "as_of_date").write.mode("overwrite").partitionBy("as_of_date").parquet(path)
+    return spark.read.parquet(path).select(*panel.columns)
 
 
 def vintage_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +136,9 @@ def snapshot_log_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_revision_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revisions(spark, tables_dir)
+    """The revision table of every series, written partitioned by series
+    bucket so that a restart rebuilds only unfinished series."""
+    return revision_store.write_revision_table(log_table(spark, tables_dir), scratch_path(spark, "revisions"))
 
 
 def snapshot_revision_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,11 +155,17 @@ def missing_initial_estimates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def broad_revision_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _broad(spark, tables_dir)
+    """Broad dataset stored as Parquet and exported as CSV."""
+    return datasets.write_dataset(_broad(spark, tables_dir), scratch_path(spark, "broad"), "broad_revisions")
 
 
 def detailed_revision_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _detail(spark, tables_dir)
+    """Drill-down dataset stored as Parquet and exported as CSV named by
+    level, code and supersector name, with its per-level industry counts."""
+    folder = scratch_path(spark, "detail")
+    name = datasets.detail_file_name(DETAIL_CODE, DETAIL_LEVEL, dict(classification.SUPERSECTOR_NAMES).get(DETAIL_CODE))
+    level_counts(spark, tables_dir).write.mode("overwrite").parquet(f"{folder}/level_counts")
+    return datasets.write_dataset(_detail(spark, tables_dir), folder, name)
 
 
 def coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,9 +175,15 @@ def coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from vintagelens.operators.hierarchy import TOTAL_INDUSTRY_NAME
-
-    return stats.sector_summary(_broad(spark, tables_dir), total_name=TOTAL_INDUSTRY_NAME, digits=2)
+    """Per-sector summary (rounded), also written as one CSV file with the
+    total first and then sectors by name."""
+    summary = stats.sector_summary(_broad(spark, tables_dir), total_name=TOTAL_INDUSTRY_NAME, digits=2)
+    path = scratch_path(spark, "sector-summary")
+    summary.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    ordered = stats.sector_summary_order(stored, TOTAL_INDUSTRY_NAME)
+    write_csv(ordered.coalesce(1), f"{path}-csv")
+    return ordered
 
 
 # -------------------------------------------------------- every-series stats

@@ -52,8 +52,13 @@ def sector_summary(rows: DataFrame, name_col: str = "industry_name", total_name:
         out = out.select(
             "Sector", "N_Observations", *[F.round(c, digits).alias(c) for c in out.columns[2:]]
         )
+    return sector_summary_order(out, total_name)
+
+
+def sector_summary_order(summary: DataFrame, total_name: str | None) -> DataFrame:
+    """Total row first, then sectors by name."""
     first = F.when(F.col("Sector") == F.lit(total_name), 0).otherwise(1) if total_name else F.lit(1)
-    return out.orderBy(first, "Sector")
+    return summary.orderBy(first, "Sector")
 
 
 def series_revision_stats(rev: DataFrame) -> DataFrame:

@@ -105,3 +105,23 @@ def sector_rows(broad: DataFrame, level: int = 2) -> DataFrame:
 def headline_rows(rev: DataFrame, total_id: str = TOTAL_SERIES_ID) -> DataFrame:
     """Rows of the headline total series."""
     return rev.where(F.col("series_id") == F.lit(total_id))
+
+
+def write_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store a dataset as Parquet, then export that stored copy as CSV with
+    a header (no index column); returns the stored copy.  The CSV is written
+    from the stored Parquet, so the dataset is computed once."""
+    from vintagelens.sources.tables import write_csv
+
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{folder}/parquet/{name}")
+    stored = spark.read.parquet(f"{folder}/parquet/{name}")
+    write_csv(stored, f"{folder}/csv/{name}")
+    return stored
+
+
+def detail_file_name(code: str, level: int, supersector_name: str | None) -> str:
+    """File name of a drill-down export: level, code and a safe name."""
+    from vintagelens.sources.tables import safe_file_name
+
+    return f"detailed_level{level}_{code}_{safe_file_name(supersector_name, code)}"

@@ -95,7 +95,7 @@ def revision_report(
     detail_name: str | None = None,
 ) -> DataFrame:
     """Write every analysis under ``out_dir``; returns an index of the
-    written tables (name, group, path, rows)."""
+    written tables (name, group, path)."""
     spark = broad.sparkSession
     written: list[tuple[str, str, str]] = []
 
@@ -123,12 +123,7 @@ def revision_report(
             path = f"{out_dir}/{group}/{name}"
             analysis(rows).write.mode("overwrite").parquet(path)
             written.append((name, group, path))
-    index = spark.createDataFrame(written, "table_name string, report_group string, path string")
-    counts = [
-        (name, spark.read.parquet(path).count()) for name, _, path in written
-    ]
-    sizes = spark.createDataFrame(counts, "table_name string, n_rows bigint")
-    return index.join(sizes, "table_name")
+    return spark.createDataFrame(written, "table_name string, report_group string, path string")
 
 
 def revision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

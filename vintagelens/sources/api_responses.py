@@ -39,6 +39,9 @@ RESPONSE_SCHEMA = StructType(
 
 SNAPSHOT_COLUMNS = ["series_id", "vintage_date", "obs_date", "value"]
 
+# Landed responses per series bucket when sizing the snapshot table's layout.
+RESPONSES_PER_BUCKET = 20_000_000
+
 
 def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
     """Read landed responses with the declared nested schema."""
@@ -126,14 +129,25 @@ def land_api_responses(
     snapshots_path: str,
     failures_path: str,
     rejects_path: str,
-    n_buckets: int = 64,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Write clean snapshots partitioned by as-of date and series bucket, the
     failed responses, and the per-response reject counts.  Returns the
-    snapshots as read back."""
+    snapshots as read back.
+
+    Without ``n_buckets`` the bucket count is sized from the number of
+    responses (about :data:`RESPONSES_PER_BUCKET` per bucket, 1 to 64), so a
+    small table is not scattered over thousands of tiny files.  Rows are
+    rebalanced on the partition columns before the write, so each folder gets
+    few files; Spark splits an oversized folder's data across tasks rather
+    than sending it to one.
+    """
+    if n_buckets is None:
+        n_buckets = max(1, min(64, responses.count() // RESPONSES_PER_BUCKET))
     snaps = clean_snapshots(responses).withColumn("series_bucket", series_bucket(n_buckets))
     (
-        snaps.sortWithinPartitions("vintage_date", "series_bucket", "series_id", "obs_date")
+        snaps.hint("rebalance", "vintage_date", "series_bucket")
+        .sortWithinPartitions("vintage_date", "series_bucket", "series_id", "obs_date")
         .write.mode("overwrite")
         .partitionBy("vintage_date", "series_bucket")
         .parquet(snapshots_path)

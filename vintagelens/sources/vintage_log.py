@@ -117,9 +117,10 @@ def land_vintage_log(raw: DataFrame, versions_path: str, quarantine_path: str) -
     valid, quarantine = split_valid(raw)
     versions = distinct_versions(valid).withColumn("obs_year", F.year("obs_date"))
     (
-        # Each shuffle partition of the aggregation writes at most one file per
-        # year; no single task is asked to hold a whole year.
-        versions.sortWithinPartitions("obs_year", "series_id", "obs_date", "realtime_start")
+        # Rebalancing on the year gives each year folder few files, while
+        # adaptive execution still splits a large year across many tasks.
+        versions.hint("rebalance", "obs_year")
+        .sortWithinPartitions("obs_year", "series_id", "obs_date", "realtime_start")
         .write.mode("overwrite")
         .partitionBy("obs_year")
         .parquet(versions_path)

@@ -34,8 +34,10 @@ def latest_values(log: DataFrame) -> DataFrame:
 
 def _upsert(table_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         rows = batch.select(*LATEST_COLUMNS).withColumn("obs_year", F.year("obs_date"))
         merge_into(table_path, rows, ["series_id", "obs_date"], "obs_year")
+        batch.unpersist()
 
     return apply
 

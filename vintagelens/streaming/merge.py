@@ -2,7 +2,8 @@
 
 Only the partitions a batch touches are rewritten, with dynamic partition
 overwrite.  The rows kept from those partitions are checkpointed first, so
-the write never reads the files it replaces.  Removed keys leave a tombstone
+the write never reads the files it replaces.  The caller persists the
+micro-batch, which is read several times here.  Removed keys leave a tombstone
 row (``_deleted`` = true), so a partition never silently keeps stale rows.
 Re-applying the same batch gives the same table, which makes the sink safe
 to replay after a restart.
@@ -57,13 +58,17 @@ def merge_into(
         current = spark.read.parquet(table_path).where(F.col(partition_col).isin(partitions))
         kept = current.join(groups.select(*keys), keys, "left_anti").select(*columns)
         merged = kept.unionByName(merged)
-    merged = merged.checkpoint()
+    # Cache first so the checkpoint does not compute the merge a second time.
+    cached = merged.persist()
+    detached = cached.checkpoint()
     (
-        merged.write.mode("overwrite")
+        detached.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_path)
     )
+    cached.unpersist()
 
 
 def read_current(spark, table_path: str, columns: Sequence[str]) -> DataFrame:

@@ -29,10 +29,12 @@ from vintagelens.streaming.sources import stream_files
 
 def _apply(table_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         year = F.year("obs_date").alias("obs_year")
         rows = revision_measures(batch).select(*REVISION_COLUMNS, year)
         merge_into(table_path, rows, ["series_id", "obs_date"], "obs_year",
                    touched_groups=batch.select("series_id", "obs_date", year))
+        batch.unpersist()
 
     return apply
 

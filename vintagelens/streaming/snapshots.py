@@ -44,10 +44,12 @@ def flatten_winners(winners: DataFrame) -> DataFrame:
 
 def _apply(table_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         year = F.year("vintage_date").alias("vintage_year")
         rows = flatten_winners(batch).select(*SNAPSHOT_COLUMNS, year)
         merge_into(table_path, rows, ["series_id", "vintage_date"], "vintage_year",
                    touched_groups=batch.select("series_id", "vintage_date", year))
+        batch.unpersist()
 
     return apply
 
