@@ -34,7 +34,10 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
 
 
 def test_dimension_joins_are_broadcast(spark):
-    plan = _plan(jobs.broad_revision_dataset(spark, tables("sf0.001")))
+    from vintagelens.plans.datasets import broad_revision_dataset
+
+    folder = tables("sf0.001")
+    plan = _plan(broad_revision_dataset(jobs.log_table(spark, folder), jobs.universe_table(spark, folder)))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA, version_order
+from vintagelens.session import ensure_checkpoint_dir
 from vintagelens.streaming.merge import merge_into
 from vintagelens.streaming.sources import stream_files
 
@@ -34,10 +35,11 @@ def latest_values(log: DataFrame) -> DataFrame:
 
 def _upsert(table_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Computed once: the stateful plan behind the batch must not rerun.
+        ensure_checkpoint_dir(batch.sparkSession)
+        batch = batch.checkpoint()
         rows = batch.select(*LATEST_COLUMNS).withColumn("obs_year", F.year("obs_date"))
         merge_into(table_path, rows, ["series_id", "obs_date"], "obs_year")
-        batch.unpersist()
 
     return apply
 

@@ -58,9 +58,7 @@ def merge_into(
         current = spark.read.parquet(table_path).where(F.col(partition_col).isin(partitions))
         kept = current.join(groups.select(*keys), keys, "left_anti").select(*columns)
         merged = kept.unionByName(merged)
-    # Cache first so the checkpoint does not compute the merge a second time.
-    cached = merged.persist()
-    detached = cached.checkpoint()
+    detached = merged.checkpoint()
     (
         detached.hint("rebalance", partition_col)
         .write.mode("overwrite")
@@ -68,7 +66,6 @@ def merge_into(
         .partitionBy(partition_col)
         .parquet(table_path)
     )
-    cached.unpersist()
 
 
 def read_current(spark, table_path: str, columns: Sequence[str]) -> DataFrame:

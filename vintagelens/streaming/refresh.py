@@ -23,18 +23,20 @@ from vintagelens.operators.revisions import (
     revision_measures,
 )
 from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA
+from vintagelens.session import ensure_checkpoint_dir
 from vintagelens.streaming.merge import merge_into
 from vintagelens.streaming.sources import stream_files
 
 
 def _apply(table_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Computed once: the stateful plan behind the batch must not rerun.
+        ensure_checkpoint_dir(batch.sparkSession)
+        batch = batch.checkpoint()
         year = F.year("obs_date").alias("obs_year")
         rows = revision_measures(batch).select(*REVISION_COLUMNS, year)
         merge_into(table_path, rows, ["series_id", "obs_date"], "obs_year",
                    touched_groups=batch.select("series_id", "obs_date", year))
-        batch.unpersist()
 
     return apply
 

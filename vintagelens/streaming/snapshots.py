@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vintagelens.functions import finite_number
 from vintagelens.sources.api_responses import RESPONSE_SCHEMA, SNAPSHOT_COLUMNS, failed_responses, is_success
+from vintagelens.session import ensure_checkpoint_dir
 from vintagelens.streaming.merge import merge_into
 from vintagelens.streaming.sources import stream_files
 
@@ -44,12 +45,13 @@ def flatten_winners(winners: DataFrame) -> DataFrame:
 
 def _apply(table_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Computed once: the stateful plan behind the batch must not rerun.
+        ensure_checkpoint_dir(batch.sparkSession)
+        batch = batch.checkpoint()
         year = F.year("vintage_date").alias("vintage_year")
         rows = flatten_winners(batch).select(*SNAPSHOT_COLUMNS, year)
         merge_into(table_path, rows, ["series_id", "vintage_date"], "vintage_year",
                    touched_groups=batch.select("series_id", "vintage_date", year))
-        batch.unpersist()
 
     return apply
 
