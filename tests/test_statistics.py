@@ -190,3 +190,60 @@ def test_percentile_clip_keeps_nulls(spark):
     assert {r.p05 for r in out} == {1.0} and {r.p95 for r in out} == {19.0}
     assert [r.clipped for r in out if r.mean_revision is None] == [None]
     assert math.isclose(max(r.clipped for r in out if r.clipped is not None), 19.0)
+
+
+def _brute_series_correlation(rows, min_months=2):
+    """Pearson correlation per pair of series in one supersector, over the
+    months both have, computed directly."""
+    by_series = {}
+    for sid, d, v in rows:
+        if v is not None:
+            by_series.setdefault(sid, {})[d] = v
+    out = {}
+    ids = sorted(by_series)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1 :]:
+            if a[3:5] != b[3:5]:
+                continue
+            shared = sorted(set(by_series[a]) & set(by_series[b]))
+            if len(shared) < min_months:
+                continue
+            x = np.array([by_series[a][d] for d in shared])
+            y = np.array([by_series[b][d] for d in shared])
+            r = None
+            if x.std() > 0 and y.std() > 0:
+                r = float(np.corrcoef(x, y)[0, 1])
+            out[(a, b)] = (len(shared), r)
+    return out
+
+
+@pytest.mark.parametrize("block_series,chunk_months", [(1, 1), (3, 5), (128, 60)])
+def test_blocked_series_correlation_matches_brute_force(spark, block_series, chunk_months):
+    rng = np.random.default_rng(11)
+    months = _months(30)
+    rows = []
+    for k in range(9):
+        sid = f"CEU30{k:08d}"
+        for d in months:
+            # Gaps and nulls leave each pair a different set of shared months.
+            v = None if rng.random() < 0.2 else round(float(rng.normal()), 2)
+            rows.append((sid, d, v))
+    rows += [("CEU3099999999", d, 2.5) for d in months]  # constant series
+    rows += [("CEU3088888888", months[0], 1.0)]  # shares at most one month
+    rows += [(f"CEU60{k:08d}", d, float(i * (k + 1) % 7)) for k in range(3) for i, d in enumerate(months)]
+    rows += [("LNS1400000000", d, 1.0) for d in months]  # no supersector code
+    df = spark.createDataFrame(rows, "series_id string, obs_date date, revision_1month_pct double")
+    got = {
+        (r.series_a, r.series_b): (r.n_months, r.correlation)
+        for r in correlation.series_correlation_within_supersector(
+            df, block_series=block_series, chunk_months=chunk_months
+        ).collect()
+    }
+    expected = _brute_series_correlation(rows)
+    assert set(got) == set(expected)
+    for pair, (n, r) in expected.items():
+        assert got[pair][0] == n
+        if r is None:
+            assert got[pair][1] is None, pair
+        else:
+            assert got[pair][1] == pytest.approx(r, abs=1e-9), pair

@@ -218,7 +218,9 @@ def approx_revision_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def series_correlation_within_supersector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return correlation.series_correlation_within_supersector(_revisions(spark, tables_dir))
+    # Block sizes come from a scan of the series_id column alone.
+    counts = correlation.series_per_supersector(log_table(spark, tables_dir).select("series_id"))
+    return correlation.series_correlation_within_supersector(_revisions(spark, tables_dir), series_counts=counts)
 
 
 def supersector_revision_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
