@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same_rows, duck_tables
 from tests.conftest import tables
 from vintagelens import jobs
-from vintagelens.operators import asof_sql, revisions_sql, stats_sql
+from vintagelens.operators import arrivals_sql, asof_sql, revisions_sql, stats_sql
 from vintagelens.plans import datasets_sql
 from vintagelens.sources import landing_sql
 
@@ -76,6 +76,7 @@ CASES = [
     ("pooled_summary", stats_sql.POOLED_SUMMARY, None),
     ("shock_multiplier", stats_sql.SHOCK_MULTIPLIER, None),
     ("subgroup_magnitude", stats_sql.SUBGROUP_MAGNITUDE, ["subgroup", "industry_name"]),
+    ("load_delays", arrivals_sql.LOAD_DELAYS, ["series_group", "delay_days"]),
 ]
 
 # Rounded outputs may differ by one unit in the last place when a value sits

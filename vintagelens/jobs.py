@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagelens.operators import asof, correlation, distributions, fit, revisions, stats, windows
+from vintagelens.operators import arrivals, asof, correlation, distributions, fit, revisions, stats, windows
 from vintagelens.operators.hierarchy import TOTAL_INDUSTRY_NAME, TOTAL_SERIES_ID, expand_supersector
 from vintagelens.operators.hierarchy import level_counts as _level_counts
 from vintagelens.operators.planning import pending_snapshots as _pending_snapshots
@@ -386,3 +386,11 @@ def shock_multiplier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subgroup_magnitude(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.subgroup_magnitude(_named_detail(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- arrivals
+
+
+def load_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from a version's public date to its landing, per series group."""
+    return arrivals.load_delay_distribution(log_table(spark, tables_dir))
