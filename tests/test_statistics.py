@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from vintagelens.operators import correlation, distributions, fit, stats, windows
+from vintagelens.operators import arrivals, correlation, distributions, fit, stats, windows
 
 D = dt.date
 
@@ -247,3 +247,33 @@ def test_blocked_series_correlation_matches_brute_force(spark, block_series, chu
             assert got[pair][1] is None, pair
         else:
             assert got[pair][1] == pytest.approx(r, abs=1e-9), pair
+
+
+def test_load_delays_count_every_copy_and_skip_unmeasurable_rows(spark):
+    T = dt.datetime
+    rows = [
+        ("PAYNSA", D(2024, 1, 1), D(2024, 2, 2), 1.0, T(2024, 2, 2, 23, 0)),  # same day
+        ("PAYNSA", D(2024, 1, 1), D(2024, 2, 2), 1.0, T(2024, 2, 5, 1, 0)),  # redelivered copy
+        ("PAYNSA", D(2024, 2, 1), D(2024, 3, 8), None, T(2024, 3, 11)),  # withdrawal still counts
+        ("CEU0500000001", D(2024, 1, 1), D(2024, 2, 2), 2.0, T(2024, 2, 3)),
+        ("SMU0100000000000001", D(2024, 1, 1), D(2024, 2, 2), 3.0, T(2024, 2, 2)),
+        ("LNS14000000", D(2024, 1, 1), D(2024, 2, 2), 4.0, T(2024, 2, 4)),
+        (None, D(2024, 1, 1), D(2024, 2, 2), 5.0, T(2024, 2, 2)),
+        ("CEU0500000001", D(2024, 2, 1), None, 6.0, T(2024, 3, 9)),
+        ("CEU0500000001", D(2024, 3, 1), D(2024, 4, 5), 7.0, None),
+    ]
+    log = spark.createDataFrame(
+        rows, "series_id string, obs_date date, realtime_start date, value double, loaded_at timestamp"
+    )
+    got = {
+        (r.series_group, r.delay_days): (r.rows, r.share, r.cumulative_rows, r.cumulative_share)
+        for r in arrivals.load_delay_distribution(log).collect()
+    }
+    third = pytest.approx(1 / 3)
+    assert got == {
+        ("headline", 0): (1, third, 1, third),
+        ("headline", 3): (2, pytest.approx(2 / 3), 3, 1.0),
+        ("national", 1): (1, 1.0, 1, 1.0),
+        ("state", 0): (1, 1.0, 1, 1.0),
+        ("other", 2): (1, 1.0, 1, 1.0),
+    }
