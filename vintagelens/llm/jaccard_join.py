@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vintagelens.llm.components import connected_components
 from vintagelens.llm.shingles import mix, runs, shingle_sets
-from vintagelens.session import ensure_checkpoint_dir
+from vintagelens.llm.stored import stored
 
 #: Sets of up to SMALL shingles compare on all of them. Larger ones count and
 #: order only the quarter of all shingles with the lowest fingerprints, which
@@ -128,24 +128,24 @@ def _pairs(a: F.Column, b: F.Column) -> list[F.Column]:
 def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that join all that are similar enough."""
     key = ["n", "kind", "prefix"]
-    prefixes = _prefixes(rows, n, percent).checkpoint()
-    groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp")).checkpoint()
-    members = prefixes.join(groups, key).select("grp", "kind", "node", "n").checkpoint()
+    prefixes = _prefixes(rows, n, percent).transform(stored)
+    groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp")).transform(stored)
+    members = prefixes.join(groups, key).select("grp", "kind", "node", "n").transform(stored)
     lists = groups.select("grp", "kind", "n", F.explode("prefix").alias("token"))
 
     needed = members.select("node").distinct().join(classes, "node").select("node", F.col("first").alias("id"))
-    sets = rows.join(needed, "id").mapInArrow(_whole_sets(n), "node long, held array<long>").dropDuplicates(["node"]).checkpoint()
+    sets = rows.join(needed, "id").mapInArrow(_whole_sets(n), "node long, held array<long>").dropDuplicates(["node"]).transform(stored)
 
     # Sizes within one step are similar enough; each list and step has one leader, drawn by hashing.
     step = F.floor(F.log(F.col("n").cast("double")) / -F.log(F.lit(percent / 100)))
     lists = lists.withColumn("step", step)
     leaders = lists.groupBy("token", "step").agg(F.min(F.struct(F.xxhash64("grp", "token").alias("rank"), "grp"))["grp"].alias("leader"))
     first = lists.join(leaders, ["token", "step"]).filter("grp != leader").select(*_pairs(F.col("grp"), F.col("leader")))
-    first = first.union(members.filter("node != grp").select(*_pairs(F.col("node"), F.col("grp")))).distinct().checkpoint()
-    links = _similar(first, sets, percent).checkpoint()
+    first = first.union(members.filter("node != grp").select(*_pairs(F.col("node"), F.col("grp")))).distinct().transform(stored)
+    links = _similar(first, sets, percent).transform(stored)
 
     known = connected_components(links)
-    members = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    members = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).transform(stored)
     spread = members.groupBy("grp", "kind").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     lists = lists.join(spread, ["grp", "kind"])
     mixed = lists.groupBy("token").agg(F.min("low").alias("x"), F.max("high").alias("y")).filter("x != y").select("token")
@@ -173,12 +173,11 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, id: s
     Rows that repeat an id keep one row each and take part each with its text.
     Shingles and sets are compared by 64-bit fingerprints.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sized = rows.mapInArrow(_sizes(n), f"id {kind}, n long, node long").checkpoint()
-    classes = sized.filter("n > 0").groupBy("node").agg(F.min("id").alias("first")).checkpoint()
-    joined = connected_components(_class_links(rows, classes, n, percent)).checkpoint()
+    sized = rows.mapInArrow(_sizes(n), f"id {kind}, n long, node long").transform(stored)
+    classes = sized.filter("n > 0").groupBy("node").agg(F.min("id").alias("first")).transform(stored)
+    joined = connected_components(_class_links(rows, classes, n, percent)).transform(stored)
     firsts = classes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
     firsts = firsts.join(smallest, "component").select("node", "component_id")

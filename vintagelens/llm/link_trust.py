@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagelens.session import ensure_checkpoint_dir
+from vintagelens.llm.stored import stored
 
 #: (verdict, host, path): a rule fits its host and all subdomains, where the path starts with its own.
 Rule = tuple[str, str, str]
@@ -69,7 +69,7 @@ def propagate_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, da
     seeded = hosts.join(seeds, "host", "left").fillna(0.0, ["trusted", "distrusted"])
     totals = seeded.agg(F.sum("trusted").alias("t"), F.sum("distrusted").alias("d")).first()
     shares = [(F.col(c) / F.lit(float(total or 0) or 1.0)).alias(c) for c, total in (("trusted", totals.t), ("distrusted", totals.d))]
-    seeded = seeded.select("host", *shares).checkpoint()
+    seeded = seeded.select("host", *shares).transform(stored)
     ranks = seeded.select("host", "trusted", "distrusted", F.col("trusted").alias("trust"), F.col("distrusted").alias("distrust"))
     if links.isEmpty():
         return ranks.select("host", "trust", "distrust")
@@ -80,7 +80,7 @@ def propagate_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, da
         kept = lambda seed, flow: (1 - damping) * F.col(seed) + damping * F.coalesce(F.col(flow), F.lit(0.0))
         ranks = moved.select(
             "host", "trusted", "distrusted", kept("trusted", "trust_in").alias("trust"), kept("distrusted", "distrust_in").alias("distrust")
-        ).checkpoint()
+        ).transform(stored)
     return ranks.select("host", "trust", "distrust")
 
 
@@ -94,14 +94,13 @@ def judge_urls(
     nothing did. Null URLs and those without :// have an empty host and path and
     are allowed. Null html has no links; repeated rows are judged alike.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
     rows = pages.select(F.col(id).alias("id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     rows = rows.withColumn("found", longest_rule(rules, F.col("host"), F.col("path")))
     share = lambda verdict: F.avg(F.coalesce(F.col("found.verdict") == verdict, F.lit(False)).cast("double"))
     hosts = rows.filter("host != ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked"))
     most = lambda c: F.when(F.col(c) > 0.5, F.col(c)).otherwise(0.0)
     seeds = hosts.select("host", most("allowed").alias("trusted"), most("blocked").alias("distrusted"))
-    links = host_links(pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html"))).checkpoint()
+    links = host_links(pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html"))).transform(stored)
     ranks = propagate_trust(seeds, links)
     reached = F.col("trust") + F.col("distrust")
     by_links = F.when((reached > 0) & (F.col("distrust") >= blocked_from * reached), "block").otherwise("allow")

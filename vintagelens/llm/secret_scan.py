@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagelens.session import ensure_checkpoint_dir
+from vintagelens.llm.stored import stored
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: kind: (pattern, characters that its value needs at least, the group that is the value)
@@ -89,8 +89,7 @@ def find_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS, id: str = "doc
 
 
 def _with_owners(found: DataFrame, live_owners: int) -> DataFrame:
-    ensure_checkpoint_dir(found.sparkSession)
-    found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    found = found.withColumn("row", F.monotonically_increasing_id()).transform(stored)
     each = found.select("row", "owner", F.explode(F.concat("base", "more")).alias("span"))
     each = each.select("row", "owner", "span", F.xxhash64("span.value").alias("hash"))
     repositories = each.select("row", "owner", "hash").distinct()

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagelens.session import ensure_checkpoint_dir
+from vintagelens.llm.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source are dealt into so many slices by a hash of their id;
@@ -116,21 +116,20 @@ def mix_sources(
     itself. An empty table gives an empty result, and the same rows give the
     same copies in every run.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     sizes = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     # Repeated rows are told apart by their number among equals; all equals have one order.
     again = Window.partitionBy("id", "source", "size").orderBy(F.lit(0))
-    sizes = sizes.withColumn("row", F.row_number().over(again)).checkpoint()
+    sizes = sizes.withColumn("row", F.row_number().over(again)).transform(stored)
     targets = source_targets(sizes, weights, volume, max_copies)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("rate", copy_rate(share, max_copies)).withColumn("whole", F.floor(F.col("rate") + 1e-6))
-    targets = targets.withColumnRenamed("source", "of").checkpoint()
+    targets = targets.withColumnRenamed("source", "of").transform(stored)
     rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
         "id", "row", "source_no", "size", "source_size", "target", "rate", "whole",
         (F.col("target") - F.col("whole") * F.col("source_size")).alias("need"), (F.col("whole") >= max_copies).alias("added"),
     )
     for seed in range(ROUNDS):
-        rows = _filled(rows, seed).checkpoint()
+        rows = _filled(rows, seed).transform(stored)
     copies = F.col("whole") + F.when(F.col("added") & (F.col("whole") < max_copies), 1).otherwise(0)
     return rows.select(
         F.col("id").alias(id), "size", "source_size", "target", "rate", copies.alias("copies"), (copies * F.col("size")).alias("taken"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelens.llm.components import connected_components
-from vintagelens.session import ensure_checkpoint_dir
+from vintagelens.llm.stored import stored
 
 #: Vectors that a cluster should have, and clusters that each vector goes to.
 CLUSTER = 1500
@@ -229,15 +229,14 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id", ve
     searched for once. No pair below least links; pairs above it are found as
     far as the search reaches them (see link_recall).
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id).alias("id"), F.col(label).cast("long").alias("label"), F.col(vector).cast("array<float>").alias("vec"))
     good = rows.filter(F.col("label").isNotNull() & usable(F.col("vec")))
-    nodes = good.groupBy("label", "vec").agg(F.min("id").alias("node"), F.count("*").alias("copies")).checkpoint()
-    placed = _clusters(nodes).checkpoint()
+    nodes = good.groupBy("label", "vec").agg(F.min("id").alias("node"), F.count("*").alias("copies")).transform(stored)
+    placed = _clusters(nodes).transform(stored)
     lists = placed.groupBy("cluster", "part").applyInArrow(_build, "node long, to array<long>")
     lists = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("to"))).alias("to"))
-    found = placed.join(lists, "node").groupBy("cluster", "part").applyInArrow(_search(least), "a long, b long").checkpoint()
-    joined = connected_components(found).checkpoint()
+    found = placed.join(lists, "node").groupBy("cluster", "part").applyInArrow(_search(least), "a long, b long").transform(stored)
+    joined = connected_components(found).transform(stored)
 
     members = nodes.join(joined, "node").select("component", "node", "copies", "vec")
     sizes = joined.groupBy("component").agg(F.count("*").alias("held"))
