@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from vintagelens.llm.shingles import runs
 
 END_ID = 2
 RUN_BYTES = 4 << 20
-#: Words whose ids a worker remembers before it starts anew; about 100 MB.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a worker remembers before it starts anew; about 70 MB.
+REMEMBERED_WORDS = 500_000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(16 << 20),
@@ -30,63 +31,71 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
+PART_WORDS = 50_000
 STORED = "doc_id long, shard int, n_tokens long, ids array<int>"
 
-_SENTENCE_SIGNS = ".,;:!?"
+#: Signs that end a word, with the letter before them and the white space after.
+_SENTENCE_END = r"([A-Za-z])([.,;:!?]+)(?:\s|$)"
 
 
 class WordEncoder:
     """Encodes texts word by word, and each different word once.
 
     This holds for tokenizers that drop white space and lower-case their input:
-    there the ids of a text are those of its words, one after the other. A
-    plain ASCII word followed by sentence signs splits the same way.
+    there the ids of a text are those of its words, one after the other. Signs
+    that end a sentence count as words of their own after an ASCII letter.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
 
-    def _parts(self, word: str) -> tuple[str, ...]:
-        head = word.rstrip(_SENTENCE_SIGNS)
-        if head.isascii() and head.isalpha():
-            return (head.lower(), word[len(head) :]) if len(head) < len(word) else (head.lower(),)
-        return (word,)
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # the number of each word
+        self.ids = np.zeros(0, np.int32)  # the ids of all words, one after the other
+        self.ends = np.zeros(0, np.int64)  # where the ids of each word end
 
-    def _learn(self, words: list[str]) -> None:
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.ends), len(self.ends) + len(words)), strict=True))
+        self.ends = np.concatenate((self.ends, len(self.ids) + np.cumsum(sizes)))
+        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+
+    def _learn(self, names: list[str]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        parts = {w: self._parts(w) for w in words if w not in self.known}
-        new = list({p for ps in parts.values() for p in ps if p not in self.known})
-        plain = [w for w in new if w.isascii() and w.isalpha()]
-        if plain:  # as one text, which costs a third of so many short ones
-            found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
-            ids, at = np.array(found.ids, np.int32), np.array(found.word_ids)
-            cuts = np.flatnonzero(np.diff(at)) + 1
-            if len(cuts) + 1 == len(plain):
-                self.known.update(zip(plain, np.split(ids, cuts), strict=True))
-        rest = [w for w in new if w not in self.known]
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.int32)
-        for word, ps in parts.items():
-            self.known[word] = self.known[ps[0]] if len(ps) == 1 else np.concatenate([self.known[p] for p in ps])
+            self._forget()
+        new = [w for w in names if w not in self.known]
+        small = [w.lower() if w.isascii() and w.isalpha() else w for w in new]
+        fresh = [w for w in dict.fromkeys(small) if w not in self.known]
+        plain = [w for w in fresh if w.isalpha()]
+        for part in (plain[k : k + PART_WORDS] for k in range(0, len(plain), PART_WORDS)):
+            # Many words as a few longer texts cost half of so many short ones.
+            joined = [part[k : k + 200] for k in range(0, len(part), 200)]
+            found = self.tokenizer.encode_batch([" ".join(words) for words in joined], add_special_tokens=False)
+            at = np.array([k for text in found for k in text.word_ids])
+            cuts = np.flatnonzero(np.diff(at, prepend=-1, append=-1))
+            if len(cuts) - 1 == len(part):
+                self._add(part, np.array([k for text in found for k in text.ids]), np.diff(cuts))
+        rest = [w for w in fresh if w not in self.known]
+        if rest:
+            ids = [found.ids for found in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+            self._add(rest, np.array(list(chain.from_iterable(ids)), np.int32), np.array([len(x) for x in ids]))
+        self.known.update((w, self.known[low]) for w, low in zip(new, small, strict=True))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by end_id, and where each text's ids start."""
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _SENTENCE_END, r"\1 \2 "))
         words = split.flatten().dictionary_encode()
         names = words.dictionary.to_pylist()
         self._learn(names)
-        ids = [self.known[w] for w in names] + [np.array([end_id], np.int32)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts, flat = np.cumsum(sizes) - sizes, np.concatenate(ids)
+        number = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+        order = number[words.indices.to_numpy(zero_copy_only=False)] if names else number
+        begins = np.concatenate(([0], self.ends))[order]
+        sizes = self.ends[order] - begins
+        after = np.cumsum(sizes)
+        flat = self.ids[np.repeat(begins - (after - sizes), sizes) + np.arange(after[-1] if len(after) else 0)]
         ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64))
-        order = np.insert(words.indices.to_numpy(zero_copy_only=False), ends, len(names))
-        taken = sizes[order]
-        after = np.cumsum(taken)
-        picked = flat[np.repeat(starts[order] - (after - taken), taken) + np.arange(after[-1])]
-        last = ends + np.arange(len(texts))  # where each text's end id stands in order
-        return picked, np.concatenate(([0], after[last]))
+        at = np.concatenate(([0], after))[ends]
+        return np.insert(flat, at, end_id), np.concatenate(([0], at + np.arange(1, len(at) + 1)))
 
 
 _encoders: dict[str, WordEncoder] = {}
