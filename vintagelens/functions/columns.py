@@ -110,13 +110,18 @@ def month_name(month_number: Column | str) -> Column:
     return F.date_format(F.make_date(F.lit(2000), _col(month_number), F.lit(1)), "MMM")
 
 
-def safe_correlation(y: Column | str, x: Column | str) -> Column:
+def safe_correlation(y: Column | str, x: Column | str, tolerance: float = 0.0) -> Column:
     """Pearson correlation as an aggregate; null (never an error) when either
-    side has zero variance or there are fewer than two pairs."""
+    side is constant or there are fewer than two pairs.
+
+    A side is constant when its largest and smallest value differ by at most
+    ``tolerance``; its variance would not tell, since merged sums are rounded."""
     y, x = _col(y), _col(x)
     denom = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
     r = F.try_divide(F.regr_sxy(y, x), F.when(denom > 0, denom))
     # Rounding can push |r| a hair above 1.  least/greatest skip nulls, so the
     # clamp is applied only to a defined value.
     clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    return F.when(F.regr_count(y, x) >= 2, clamped)
+    paired = [F.when(y.isNotNull() & x.isNotNull(), side) for side in (y, x)]
+    varies = [F.max(side) - F.min(side) > tolerance for side in paired]
+    return F.when((F.regr_count(y, x) >= 2) & varies[0] & varies[1], clamped)

@@ -20,7 +20,7 @@ from vintagelens.operators.planning import pending_snapshots as _pending_snapsho
 from vintagelens.operators.planning import snapshot_log_agreement as _snapshot_log_agreement
 from vintagelens.operators.planning import vintage_requests as _vintage_requests
 from vintagelens.plans import datasets, revision_store
-from vintagelens.session import scratch_path
+from vintagelens.session import scratch_path, shared_dir
 from vintagelens.sources import api_responses as responses_src
 from vintagelens.sources import classification, vintage_log
 from vintagelens.sources.tables import write_csv
@@ -117,7 +117,7 @@ def vintage_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel = asof.vintage_panel(log_table(spark, tables_dir), "2012-02-07", "2025-09-07")
     path = scratch_path(spark, "vintage-panel")
     panel.hint("rebalance", "as_of_date").write.mode("overwrite").partitionBy("as_of_date").parquet(path)
-    return spark.read.parquet(path).select(*panel.columns)
+    return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
 
 
 def vintage_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def snapshot_log_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_revision_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The revision table of every series, written partitioned by series
     bucket so that a restart rebuilds only unfinished series."""
-    return revision_store.write_revision_table(log_table(spark, tables_dir), scratch_path(spark, "revisions"))
+    return revision_store.write_revision_table(log_table(spark, tables_dir), f"{shared_dir(spark)}/vintagelens/revision-runs")
 
 
 def snapshot_revision_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,3 +394,20 @@ def subgroup_magnitude(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from a version's public date to its landing, per series group."""
     return arrivals.load_delay_distribution(log_table(spark, tables_dir))
+
+
+def combined_revision_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broad and the detailed dataset as one table, matched by column name."""
+    return _broad(spark, tables_dir).unionByName(_detail(spark, tables_dir), allowMissingColumns=True)
+
+
+def series_peer_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correlation.series_peer_correlation(_revisions(spark, tables_dir))
+
+
+def value_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of every published value, written as a table."""
+    periods = vintage_log.value_periods(vintage_log.ingest_vintage_log(log_table(spark, tables_dir)))
+    path = scratch_path(spark, "value-periods")
+    periods.write.parquet(path)
+    return spark.read.schema(periods.schema).parquet(path)

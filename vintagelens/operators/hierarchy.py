@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagelens.operators.common import broadcast_if_small
 from vintagelens.sources.classification import supersector_edges
 
 TOTAL_SERIES_ID = "PAYNSA"
@@ -20,7 +19,7 @@ def expand_supersector(spark: SparkSession, code: str, edges: DataFrame | None =
         edges = supersector_edges(spark)
     wanted = spark.createDataFrame([(code,)], "parent_code string")
     return (
-        wanted.join(F.broadcast(edges), "parent_code", "left")
+        wanted.join(edges, "parent_code", "left")
         .select(F.coalesce("child_code", "parent_code").alias("supersector_code"))
         .distinct()
     )
@@ -33,13 +32,13 @@ def select_level(universe: DataFrame, level: int) -> DataFrame:
 
 def select_detail(universe: DataFrame, codes: DataFrame, level: int) -> DataFrame:
     """Industries under the given supersector codes at exactly one level."""
-    return select_level(universe, level).join(F.broadcast(codes), "supersector_code", "left_semi")
+    return select_level(universe, level).join(codes, "supersector_code", "left_semi")
 
 
 def level_counts(universe: DataFrame, codes: DataFrame) -> DataFrame:
     """Number of industries per display level under the given codes."""
     return (
-        universe.join(F.broadcast(codes), "supersector_code", "left_semi")
+        universe.join(codes, "supersector_code", "left_semi")
         .groupBy("display_level")
         .agg(F.countDistinct("industry_code").alias("n_industries"))
         .orderBy("display_level")
@@ -49,13 +48,13 @@ def level_counts(universe: DataFrame, codes: DataFrame) -> DataFrame:
 def restrict_to_series(log: DataFrame, series: DataFrame) -> DataFrame:
     """Keep log rows of the selected series (a semi join, before any shuffle
     of the log when the selection is small)."""
-    return log.join(broadcast_if_small(series.select("series_id").distinct()), "series_id", "left_semi")
+    return log.join(series.select("series_id").distinct(), "series_id", "left_semi")
 
 
 def attach_metadata(rev: DataFrame, universe: DataFrame, with_level: bool) -> DataFrame:
     """Left join industry metadata on series_id = nsa_series_id."""
     cols = ["nsa_series_id", "industry_name", "supersector_name"] + (["display_level"] if with_level else [])
-    dim = broadcast_if_small(universe.select(*cols))
+    dim = universe.select(*cols)
     return rev.join(dim, rev["series_id"] == dim["nsa_series_id"], "left")
 
 

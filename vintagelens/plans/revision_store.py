@@ -1,5 +1,10 @@
 """Writing the revision table so that a restart redoes only unfinished work.
 
+Each run writes to a folder of its own, named by everything that decides its
+result: the input files with their sizes and times, the rows asked of them and
+all parameters.  A run that was stopped finds its folder again; a finished run
+is never taken for a new one.
+
 Series are hashed into buckets, and buckets into waves.  Each wave is one
 Spark job that builds the revision rows of its series and overwrites only its
 own bucket partitions (dynamic partition overwrite), then leaves a marker.
@@ -11,21 +16,41 @@ log (the wave filter is a hash, which the scan cannot skip on).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelens.operators.revisions import REVISION_COLUMNS, build_revision_table
-from vintagelens.session import path_exists
+from vintagelens.session import file_version, path_exists
 from vintagelens.sources.api_responses import series_bucket
 
 
+def run_name(log: DataFrame, **params) -> str:
+    """A name that changes with the log's files, its query and the parameters."""
+    spark = log.sparkSession
+    files = sorted((f, *file_version(spark, f)) for f in log.inputFiles())
+    query = re.sub(r"#\d+L?", "", log._jdf.queryExecution().analyzed().toString())
+    return hashlib.sha256(repr((files, query, sorted(params.items()))).encode()).hexdigest()[:16]
+
+
 def write_revision_table(log: DataFrame, path: str, n_buckets: int = 64, n_waves: int = 4, **params) -> DataFrame:
-    """Write the revision table of ``log`` to ``path`` partitioned by series
-    bucket; returns the table as read back."""
+    """Write the revision table of ``log`` below ``path``, partitioned by series
+    bucket; returns the table as read back.
+
+    An unfinished run with the same input and parameters is continued.  Two
+    runs of the same input must not write at the same time."""
     spark = log.sparkSession
+    name = run_name(log, n_buckets=n_buckets, n_waves=n_waves, **params)
+    attempt = 0
+    while path_exists(spark, f"{path}/{name}-{attempt}/_waves/finished/_SUCCESS"):
+        attempt += 1
+    folder = f"{path}/{name}-{attempt}"
     bucket = series_bucket(n_buckets)
+    rows = build_revision_table(log, **params).withColumn("series_bucket", bucket)
     for wave in range(n_waves):
-        marker = f"{path}/_waves/wave={wave}"
+        marker = f"{folder}/_waves/wave={wave}"
         if path_exists(spark, f"{marker}/_SUCCESS"):
             continue
         wave_log = log.where(F.pmod(bucket, F.lit(n_waves)) == wave)
@@ -36,7 +61,12 @@ def write_revision_table(log: DataFrame, path: str, n_buckets: int = 64, n_waves
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("series_bucket")
-            .parquet(path)
+            .parquet(folder)
         )
-        spark.createDataFrame([(wave,)], "wave int").write.mode("overwrite").parquet(marker)
-    return spark.read.parquet(path).select(*REVISION_COLUMNS)
+        _mark(spark, marker)
+    _mark(spark, f"{folder}/_waves/finished")
+    return spark.read.schema(rows.schema).parquet(folder).select(*REVISION_COLUMNS)
+
+
+def _mark(spark: SparkSession, marker: str) -> None:
+    spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(marker)

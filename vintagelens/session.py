@@ -49,3 +49,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def file_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size and modification time of a file."""
+    p, fs = _hadoop_path(spark, path)
+    status = fs.getFileStatus(p)
+    return status.getLen(), status.getModificationTime()

@@ -39,8 +39,8 @@ RESPONSE_SCHEMA = StructType(
 
 SNAPSHOT_COLUMNS = ["series_id", "vintage_date", "obs_date", "value"]
 
-# Landed responses per series bucket when sizing the snapshot table's layout.
-RESPONSES_PER_BUCKET = 20_000_000
+# Folders that the series of one as-of date are hashed into.
+SERIES_BUCKETS = 4
 
 
 def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -109,8 +109,8 @@ def clean_snapshots(responses: DataFrame) -> DataFrame:
 
 
 def rejected_value_counts(responses: DataFrame) -> DataFrame:
-    """Per counted response: elements, rejected value texts and bad dates."""
-    elements = observation_elements(counted_responses(responses))
+    """Per successful response: elements, rejected value texts and bad dates."""
+    elements = observation_elements(responses.where(is_success()))
     return elements.groupBy("response_id", "series_id", "vintage_date").agg(
         F.count(F.lit(1)).alias("n_elements"),
         F.count_if(F.col("value").isNull()).alias("n_rejected_values"),
@@ -129,21 +129,17 @@ def land_api_responses(
     snapshots_path: str,
     failures_path: str,
     rejects_path: str,
-    n_buckets: int | None = None,
+    n_buckets: int = SERIES_BUCKETS,
 ) -> DataFrame:
     """Write clean snapshots partitioned by as-of date and series bucket, the
     failed responses, and the per-response reject counts.  Returns the
     snapshots as read back.
 
-    Without ``n_buckets`` the bucket count is sized from the number of
-    responses (about :data:`RESPONSES_PER_BUCKET` per bucket, 1 to 64), so a
-    small table is not scattered over thousands of tiny files.  Rows are
+    Each as-of date has ``n_buckets`` folders, whatever the table's size. Rows are
     rebalanced on the partition columns before the write, so each folder gets
     few files; Spark splits an oversized folder's data across tasks rather
     than sending it to one.
     """
-    if n_buckets is None:
-        n_buckets = max(1, min(64, responses.count() // RESPONSES_PER_BUCKET))
     snaps = clean_snapshots(responses).withColumn("series_bucket", series_bucket(n_buckets))
     (
         snaps.hint("rebalance", "vintage_date", "series_bucket")
@@ -155,4 +151,4 @@ def land_api_responses(
     failed_responses(responses).write.mode("overwrite").parquet(failures_path)
     rejected_value_counts(responses).write.mode("overwrite").parquet(rejects_path)
     spark = responses.sparkSession
-    return spark.read.parquet(snapshots_path).select(*SNAPSHOT_COLUMNS)
+    return spark.read.schema(snaps.schema).parquet(snapshots_path).select(*SNAPSHOT_COLUMNS)

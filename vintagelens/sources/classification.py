@@ -100,7 +100,7 @@ def parse_industries(lines: DataFrame) -> DataFrame:
             F.when(F.length(code) < 8, F.lpad(code, 8, "0")).otherwise(code).alias("industry_code"),
             strip_text(F.get(fields, 1)).alias("naics_code"),
             strip_text(F.get(fields, 3)).alias("industry_name"),
-            F.when(level_text.rlike("^[0-9]+$"), F.coalesce(level_text.try_cast("int"), F.lit(0)))
+            F.when(level_text.rlike(r"^[0-9]+\z"), F.coalesce(level_text.try_cast("int"), F.lit(0)))
             .otherwise(F.lit(0))
             .alias("display_level"),
         )
@@ -119,7 +119,7 @@ def industry_universe(lines: DataFrame, names: DataFrame | None = None) -> DataF
         names = supersector_names(lines.sparkSession)
     return (
         industries.withColumn("supersector_code", F.substring("industry_code", 1, 2))
-        .join(F.broadcast(names), "supersector_code", "left")
+        .join(names, "supersector_code", "left")
         .select(
             "industry_code",
             "naics_code",

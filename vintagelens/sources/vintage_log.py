@@ -8,7 +8,7 @@ in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -127,4 +127,20 @@ def land_vintage_log(raw: DataFrame, versions_path: str, quarantine_path: str) -
     )
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     spark = raw.sparkSession
-    return spark.read.parquet(versions_path).select(*VERSION_COLUMNS)
+    return spark.read.schema(versions.schema).parquet(versions_path).select(*VERSION_COLUMNS)
+
+
+def value_periods(versions: DataFrame) -> DataFrame:
+    """Periods during which one published value of a series-month held.
+
+    A version holds until the next one; successive versions with the same
+    value are one period, and a withdrawn figure ends the period before it.
+    ``realtime_end`` is the last day, null while the value still holds."""
+    history = Window.partitionBy("series_id", "obs_date").orderBy("realtime_start")
+    changed = F.lag("value").over(history).eqNullSafe(F.col("value"))
+    starts = versions.withColumn("same", changed).where(~F.col("same"))
+    return (
+        starts.withColumn("realtime_end", F.date_sub(F.lead("realtime_start").over(history), 1))
+        .where(F.col("value").isNotNull())
+        .select("series_id", "obs_date", "realtime_start", "realtime_end", "value")
+    )

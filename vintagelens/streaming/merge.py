@@ -55,7 +55,7 @@ def merge_into(
     merged = new_rows.unionByName(tombstones)
     if path_exists(spark, table_path):
         partitions = [r[0] for r in groups.select(partition_col).distinct().collect()]
-        current = spark.read.parquet(table_path).where(F.col(partition_col).isin(partitions))
+        current = spark.read.schema(merged.schema).parquet(table_path).where(F.col(partition_col).isin(partitions))
         kept = current.join(groups.select(*keys), keys, "left_anti").select(*columns)
         merged = kept.unionByName(merged)
     detached = merged.checkpoint()
