@@ -37,8 +37,9 @@ def test_dimension_joins_are_broadcast(spark):
     from vintagelens.plans.datasets import broad_revision_dataset
 
     folder = tables("sf0.001")
-    plan = _plan(broad_revision_dataset(jobs.log_table(spark, folder), jobs.universe_table(spark, folder)))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    broad = broad_revision_dataset(jobs.log_table(spark, folder), jobs.universe_table(spark, folder))
+    broad.collect()  # the sizes that decide are known once the dimensions have been read
+    assert "BroadcastHashJoin" in broad._jdf.queryExecution().executedPlan().toString()
 
 
 def test_broad_csv_round_trip(spark):
