@@ -17,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from vintagelens.llm.shingles import runs
 
 END_ID = 2
-RUN_BYTES = 4 << 20
-#: Words whose ids a worker remembers before it starts anew; about 70 MB.
-REMEMBERED_WORDS = 500_000
+#: Texts are encoded in runs of about this many bytes; a longer text makes its own run.
+RUN_BYTES = 8 << 20
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(16 << 20),
@@ -31,7 +31,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-PART_WORDS = 50_000
+JOINED_WORDS = 500
 STORED = "doc_id long, shard int, n_tokens long, ids array<int>"
 
 #: Signs that end a word, with the letter before them and the white space after.
@@ -39,60 +39,63 @@ _SENTENCE_END = r"([A-Za-z])([.,;:!?]+)(?:\s|$)"
 
 
 class WordEncoder:
-    """Encodes texts word by word, and each different word once.
+    """Encodes texts word by word, and each different word of a call once.
 
-    This holds for tokenizers that drop white space and lower-case their input:
-    there the ids of a text are those of its words, one after the other. Signs
-    that end a sentence count as words of their own after an ASCII letter.
+    This holds for tokenizers that drop white space, lower-case their input and
+    mark the last token of a word: there the ids of a text are those of its
+    words, one after the other. Signs that end a sentence count as words of
+    their own after an ASCII letter.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}  # the number of each word
-        self.ids = np.zeros(0, np.int32)  # the ids of all words, one after the other
-        self.ends = np.zeros(0, np.int64)  # where the ids of each word end
-
-    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.ends), len(self.ends) + len(words)), strict=True))
-        self.ends = np.concatenate((self.ends, len(self.ids) + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
-
-    def _learn(self, names: list[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
-        new = [w for w in names if w not in self.known]
-        small = [w.lower() if w.isascii() and w.isalpha() else w for w in new]
-        fresh = [w for w in dict.fromkeys(small) if w not in self.known]
-        plain = [w for w in fresh if w.isalpha()]
-        for part in (plain[k : k + PART_WORDS] for k in range(0, len(plain), PART_WORDS)):
-            # Many words as a few longer texts cost half of so many short ones.
-            joined = [part[k : k + 200] for k in range(0, len(part), 200)]
-            found = self.tokenizer.encode_batch([" ".join(words) for words in joined], add_special_tokens=False)
-            at = np.array([k for text in found for k in text.word_ids])
-            cuts = np.flatnonzero(np.diff(at, prepend=-1, append=-1))
-            if len(cuts) - 1 == len(part):
-                self._add(part, np.array([k for text in found for k in text.ids]), np.diff(cuts))
-        rest = [w for w in fresh if w not in self.known]
-        if rest:
-            ids = [found.ids for found in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
-            self._add(rest, np.array(list(chain.from_iterable(ids)), np.int32), np.array([len(x) for x in ids]))
-        self.known.update((w, self.known[low]) for w, low in zip(new, small, strict=True))
+        self.whole = tokenizer
+        # Lower-case ASCII letters pass the steps before the model unchanged.
+        self.plain = Tokenizer(tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[k for token, k in tokenizer.get_vocab().items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
+
+    def _letters(self, words: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of words of letters and how many each has; none if a word has several parts."""
+        # Many words as a few longer texts cost half of so many short ones.
+        cuts = pa.array(np.append(np.arange(0, len(words), JOINED_WORDS), len(words)), pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(text.ids, np.int32) for text in found])
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else None
+
+    def _any(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [found.ids for found in self.whole.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(ids)), np.int32), np.array([len(x) for x in ids], np.int64)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of different words, where each word's ids begin among them, and how many it has."""
+        ascii_letters = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        ids, sizes, begins, held = [], np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), 0
+        for chosen, tokenizer in ((ascii_letters, self.plain), (letters & ~ascii_letters, self.whole), (~letters, None)):
+            at = np.flatnonzero(chosen)
+            if not len(at):
+                continue
+            some = words.take(pa.array(at))
+            found, counts = (tokenizer and self._letters(some, tokenizer)) or self._any(some)
+            sizes[at] = counts
+            begins[at] = held + np.cumsum(counts) - counts
+            ids.append(found)
+            held += len(found)
+        return np.concatenate([np.zeros(0, np.int32), *ids]), begins, sizes
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by end_id, and where each text's ids start."""
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _SENTENCE_END, r"\1 \2 "))
         words = split.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
-        self._learn(names)
-        number = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
-        order = number[words.indices.to_numpy(zero_copy_only=False)] if names else number
-        begins = np.concatenate(([0], self.ends))[order]
-        sizes = self.ends[order] - begins
+        small = pc.ascii_lower(words.dictionary).dictionary_encode()
+        ids, begins, sizes = self._encode_words(small.dictionary)
+        order = small.indices.to_numpy()[words.indices.to_numpy()]
+        begins, sizes = begins[order], sizes[order]
         after = np.cumsum(sizes)
-        flat = self.ids[np.repeat(begins - (after - sizes), sizes) + np.arange(after[-1] if len(after) else 0)]
+        flat = ids[np.repeat(begins - (after - sizes), sizes) + np.arange(after[-1] if len(after) else 0)]
         ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64))
         at = np.concatenate(([0], after))[ends]
         return np.insert(flat, at, end_id), np.concatenate(([0], at + np.arange(1, len(at) + 1)))
@@ -120,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     Files follow one another in ascending order of id, and so do the rows in
     each. Null and empty texts have the end id only; a null id comes first;
     repeated ids are kept, one row each. tokenizer is a tokenizer.json file of
-    a tokenizer that lower-cases and drops white space.
+    a tokenizer that lower-cases, drops white space and marks ends of words.
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
