@@ -7,6 +7,7 @@ all stripes and row groups that cannot hold the documents it asks for.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -31,7 +32,9 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
+#: Words that are encoded as one text, and such texts at a time: encodings take much memory.
 JOINED_WORDS = 500
+JOINED_TEXTS = 20
 STORED = "doc_id long, shard int, n_tokens long, ids array<int>"
 
 #: Signs that end a word, with the letter before them and the white space after.
@@ -60,8 +63,8 @@ class WordEncoder:
         # Many words as a few longer texts cost half of so many short ones.
         cuts = pa.array(np.append(np.arange(0, len(words), JOINED_WORDS), len(words)), pa.int32())
         texts = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.concatenate([np.array(text.ids, np.int32) for text in found])
+        parts = (texts[k : k + JOINED_TEXTS] for k in range(0, len(texts), JOINED_TEXTS))
+        ids = np.concatenate([np.array(found.ids, np.int32) for part in parts for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)])
         ends = np.flatnonzero(self.ends_word[ids])
         return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else None
 
@@ -106,6 +109,7 @@ _encoders: dict[str, WordEncoder] = {}
 
 def _encoding(path: str, model: object, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         if path not in _encoders:
             _encoders[path] = WordEncoder(Tokenizer.from_str(model.value))
         for batch in batches:
