@@ -24,7 +24,7 @@ from vintagelens.llm.shingles import runs
 
 END_ID = 2
 #: Texts are encoded in runs of about this many bytes; a longer text makes its own run.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 12 << 20
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(16 << 20),
@@ -37,8 +37,9 @@ JOINED_WORDS = 500
 JOINED_TEXTS = 20
 STORED = "doc_id long, shard int, n_tokens long, ids array<int>"
 
-#: Signs that end a word, with the letter before them and the white space after.
-_SENTENCE_END = r"([A-Za-z])([.,;:!?]+)(?:\s|$)"
+#: Signs that end a word, with the letter before them and the white space after. Those
+#: of contractions and of special tokens are left out: they can be part of a longer unit.
+_WORD_END = r"""(\pL)([!"#$%&()*+,\-./:;=?@\[\\\]^_`{}~]+)(?:\s|$)"""
 
 
 class WordEncoder:
@@ -46,8 +47,8 @@ class WordEncoder:
 
     This holds for tokenizers that drop white space, lower-case their input and
     mark the last token of a word: there the ids of a text are those of its
-    words, one after the other. Signs that end a sentence count as words of
-    their own after an ASCII letter.
+    words, one after the other. Signs at the end of a word count as a word of
+    their own.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -91,7 +92,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by end_id, and where each text's ids start."""
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _SENTENCE_END, r"\1 \2 "))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _WORD_END, r"\1 \2 "))
         words = split.flatten().dictionary_encode()
         small = pc.ascii_lower(words.dictionary).dictionary_encode()
         ids, begins, sizes = self._encode_words(small.dictionary)
