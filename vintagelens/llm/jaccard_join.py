@@ -131,7 +131,10 @@ def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     prefixes = _prefixes(rows, n, percent).transform(stored)
     groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp")).transform(stored)
     members = prefixes.join(groups, key).select("grp", "kind", "node", "n").transform(stored)
-    lists = groups.select("grp", "kind", "n", F.explode("prefix").alias("token"))
+    # A set has n - before shingles from this one on; those of its class alone come before its prefix.
+    before = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - F.size("prefix")
+    lists = groups.select("grp", "kind", "n", before.alias("alone"), F.posexplode("prefix").alias("place", "token"))
+    lists = lists.withColumn("after", F.col("n") - F.col("alone") - F.col("place")).drop("alone", "place")
 
     needed = members.select("node").distinct().join(classes, "node").select("node", F.col("first").alias("id"))
     sets = rows.join(needed, "id").mapInArrow(_whole_sets(n), "node long, held array<long>").dropDuplicates(["node"]).transform(stored)
@@ -149,9 +152,12 @@ def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     spread = members.groupBy("grp", "kind").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     lists = lists.join(spread, ["grp", "kind"])
     mixed = lists.groupBy("token").agg(F.min("low").alias("x"), F.max("high").alias("y")).filter("x != y").select("token")
-    lists = lists.join(mixed, "token").select("token", "grp", "kind", "n", "low", "high")
-    other = lists.select("token", *[F.col(c).alias(f"{c}_2") for c in ("grp", "kind", "n", "low", "high")])
-    near = (F.col("grp") < F.col("grp_2")) & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
+    lists = lists.join(mixed, "token").select("token", "grp", "kind", "n", "after", "low", "high")
+    other = lists.select("token", *[F.col(c).alias(f"{c}_2") for c in ("grp", "kind", "n", "after", "low", "high")])
+    # From their first common shingle on, both sets must have enough left to be similar.
+    # Different sets of one size differ in a shingle.
+    common = F.least("after", "after_2", F.col("n") - (F.col("n") == F.col("n_2")).cast("int"))
+    near = (F.col("grp") < F.col("grp_2")) & ((100 + percent) * common >= percent * (F.col("n") + F.col("n_2")))
     apart = F.least("low", "low_2") != F.greatest("high", "high_2")
     group_pairs = lists.join(other, "token").filter(near & apart).select("grp", "kind", "grp_2", "kind_2").distinct()
     within = spread.filter("low != high").select("grp", "kind", F.col("grp").alias("grp_2"), F.col("kind").alias("kind_2"))
