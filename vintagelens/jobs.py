@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagelens.operators import arrivals, asof, correlation, distributions, fit, revisions, stats, windows
+from vintagelens.operators import arrivals, asof, correlation, distributions, fit, releases, revisions, stats, windows
 from vintagelens.operators.hierarchy import TOTAL_INDUSTRY_NAME, TOTAL_SERIES_ID, expand_supersector
 from vintagelens.operators.hierarchy import level_counts as _level_counts
 from vintagelens.operators.planning import pending_snapshots as _pending_snapshots
@@ -411,3 +411,13 @@ def value_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "value-periods")
     periods.write.parquet(path)
     return spark.read.schema(periods.schema).parquet(path)
+
+
+def release_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release days per series, and which months lose their first estimate."""
+    return releases.release_calendar(vintage_log.ingest_vintage_log(log_table(spark, tables_dir)))
+
+
+def benchmark_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each February benchmark changed in older months."""
+    return releases.benchmark_restatements(vintage_log.ingest_vintage_log(log_table(spark, tables_dir)))
