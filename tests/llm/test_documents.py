@@ -146,6 +146,15 @@ def test_secrets_have_exact_places_and_owners_decide_on_others(spark):
     assert [found[k].spans for k in (3, 4, 5, 6)] == ["", "", "", ""]
 
 
+def test_a_value_all_over_one_owner_is_an_example(spark):
+    # Both credentials are made up for the test.
+    copied, own = "Qa12Ws34Ed56Rf78Tg90", "Zx81Qw72Er63Ty54Ui45"
+    rows = [(k, f"{copied} {own}" if k < 2 else copied, "a") for k in range(40)]
+    found = {r.doc_id: r for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [found[k].spans for k in (0, 1, 2, 39)] == ["owned:21:41", "owned:21:41", "", ""]
+    assert [(found[k].n_live, found[k].n_example) for k in (0, 39)] == [(1, 0), (0, 0)]
+
+
 def test_toxic_texts_are_found_with_signs_put_in(spark):
     rng = np.random.default_rng(5)
     plain = [f"{a}{b}" for a in ("ta", "mor", "lin", "se") for b in ("ren", "dal", "vik", "po", "sun")]

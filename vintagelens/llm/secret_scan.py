@@ -3,8 +3,9 @@
 Fixed patterns find assignments, access keys and long hex strings. Other
 random-looking strings become secrets by who has them: hashes of all candidates
 are counted over distinct documents and owners. What many owners share is an
-example that was copied around; what only one owner has looks live. Everything
-here is Spark's own functions, so no text leaves the JVM.
+example that was copied around, and so is what one owner has all over; what only
+few documents of one owner have looks live. Everything here is Spark's own
+functions, so no text leaves the JVM.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,60}[0-9])(?=[a-z0-9+/_-]{0,6
 CANDIDATE_SIGN = r"[A-Za-z0-9+/_-]{20}"
 #: A value with more owners than this is a published example.
 LIVE_OWNERS = 1
+#: So is a value in more repositories than this, even if they all have one owner.
+LIVE_REPOSITORIES = 10
 
 
 def _matches(text: Column, pattern: str, least: int, group: int) -> Column:
@@ -68,14 +71,15 @@ def value_owners(found: DataFrame) -> DataFrame:
     return pairs.groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
 
-def find_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS, id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS, id: str = "doc_id", text: str = "text", owner: str = "source", live_repositories: int = LIVE_REPOSITORIES) -> DataFrame:
     """Per document: id, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_example.
 
     spans lists every secret as kind:start:end in code points, end exclusive,
     by start and kind. Kind "owned" is added by ownership: a random-looking
     string that no fixed pattern covers and that no more than live_owners
-    owners have. n_live and n_example split all secrets by the owners of their
-    value. Each document is a repository of its own; a null owner is one owner.
+    owners have, in no more than live_repositories repositories. n_live and
+    n_example split all secrets by the same two counts of their value. Each
+    document is a repository of its own; a null owner is one owner.
     Null and empty texts have no secrets; rows that repeat an id are kept, and
     share what is found in any of them by ownership.
     """
@@ -85,15 +89,16 @@ def find_secrets(docs: DataFrame, live_owners: int = LIVE_OWNERS, id: str = "doc
     found = rows.select("id", "owner", base.alias("base"), _spans(body, "owned").alias("more"))
     overlaps = lambda x: F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
     found = found.withColumn("more", F.filter("more", lambda x: ~overlaps(x)))
-    return _with_owners(found, live_owners).withColumnRenamed("id", id)
+    return _with_owners(found, live_owners, live_repositories).withColumnRenamed("id", id)
 
 
-def _with_owners(found: DataFrame, live_owners: int) -> DataFrame:
+def _with_owners(found: DataFrame, live_owners: int, live_repositories: int) -> DataFrame:
     found = found.withColumn("row", F.monotonically_increasing_id()).transform(stored)
     each = found.select("row", "owner", F.explode(F.concat("base", "more")).alias("span"))
     each = each.select("row", "owner", "span", F.xxhash64("span.value").alias("hash"))
     repositories = each.select("row", "owner", "hash").distinct()
-    judged = each.join(value_owners(repositories), "hash").withColumn("live", F.col("owners") <= live_owners)
+    live = (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)
+    judged = each.join(value_owners(repositories), "hash").withColumn("live", live)
     kept = judged.filter((F.col("span.kind") != "owned") | F.col("live")).groupBy("row").agg(
         F.collect_list(F.when(F.col("span.kind") == "owned", F.col("span"))).alias("owned"),
         F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_example"),
