@@ -155,6 +155,14 @@ def test_a_value_all_over_one_owner_is_an_example(spark):
     assert [(found[k].n_live, found[k].n_example) for k in (0, 39)] == [(1, 0), (0, 0)]
 
 
+def test_long_tokens_are_read_to_their_end(spark):
+    # All tokens are made up for the test.
+    tokens = ["Ab1_" * 85 + "Zz", "x" * 70 + "Y" * 70 + "7", "aB3/" * 30_000]
+    rows = [(k, f"é {token}. {'x' * 300}", "a") for k, token in enumerate(tokens)]
+    found = {r.doc_id: r.spans for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {k: f"owned:2:{2 + len(token)}" for k, token in enumerate(tokens)}
+
+
 def test_toxic_texts_are_found_with_signs_put_in(spark):
     rng = np.random.default_rng(5)
     plain = [f"{a}{b}" for a in ("ta", "mor", "lin", "se") for b in ("ren", "dal", "vik", "po", "sun")]

@@ -20,8 +20,8 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 PATTERNS = {"assign": (ASSIGN, 6, 2), "access": (r"AKIA[A-Z0-9]+", 20, 0), "hex": (r"[0-9a-f]+", 24, 0)}
 #: A sign that a text can hold the kind at all; only then are its spans worked out.
 SIGNS = {"assign": r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]", "access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}"}
-#: Other candidates: long runs that mix capitals, small letters and digits.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,60}[0-9])(?=[a-z0-9+/_-]{0,60}[A-Z])(?=[A-Z0-9+/_-]{0,60}[a-z])[A-Za-z0-9+/_-]{20,200}+(?![A-Za-z0-9+/_-])"
+#: Other candidates: runs of any length from 20 on that mix capitals, small letters and digits.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+"
 CANDIDATE_SIGN = r"[A-Za-z0-9+/_-]{20}"
 #: A value with more owners than this is a published example.
 LIVE_OWNERS = 1
