@@ -70,6 +70,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, n, percent):
     assert {r.doc_id for r in kept.collect()} == {k for k, (_, place) in expected.items() if k == place}
 
 
+def test_texts_with_a_passage_added_are_linked_at_the_threshold(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for k in range(3000):
+        held = int(rng.integers(205, 480))
+        whole = held * 100 // 80  # the shorter text has 80 hundredths of the shingles, or just more
+        words = [f"{k}.{j}" for j in range(whole + 4)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[: held + 4]))]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_benchmark_passages_are_found_with_their_offsets(spark):
     item = "Which one of these small boats did first sail around the cape in winter?"
     rows = [

@@ -73,9 +73,9 @@ def _ordered_shingles(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch
                         tokens.append(mix(held))
                         facts.append((node, len(held), prefix - len(held), 0))
                     if 100 * len(held) >= percent * SMALL:
-                        low = max(prefix, int(np.searchsorted(held, _LOW)))
-                        tokens.append(held[:low])
-                        facts.append((node, len(held), prefix - low, 1))
+                        low = int(np.searchsorted(held, _LOW))
+                        tokens.append(held[: max(prefix, low)])
+                        facts.append((node, len(held), prefix - low, 1))  # above 0: high ones fill up the prefix
                 if not facts:
                     continue
                 counts = [len(t) for t in tokens]
@@ -99,7 +99,11 @@ def _whole_sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def _prefixes(rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per class with a partner in sight: node, n, kind, prefix (its shared shingles)."""
+    """Per class with a partner in sight: node, n, kind, prefix (its shared shingles), alone.
+
+    alone counts the shingles before the prefix that surely no other class holds.
+    A high fingerprint that no other class has sent may still be in its set.
+    """
     tokens = rows.mapInArrow(_ordered_shingles(n, percent), "token long, node long, n int, room int, kind byte")
     shared = tokens.groupBy("token").agg(F.count("*").alias("often"), F.min("node").alias("x"), F.max("node").alias("y"))
     shared = shared.filter("x != y").select("token", "often")
@@ -108,8 +112,11 @@ def _prefixes(rows: DataFrame, n: int, percent: int) -> DataFrame:
     found = tokens.join(shared, "token").groupBy("node", "n", "room", F.floor(F.col("kind") / 2).alias("kind"))
     found = found.agg(F.array_sort(F.collect_set(place)).alias("places"))
     # Shingles of this class alone come first and take up part of the prefix.
-    left = F.greatest(F.col("room") + F.size("places"), F.lit(0))
-    return found.select("node", "n", "kind", F.slice("places", F.lit(1), left)["token"].alias("prefix")).filter("size(prefix) > 0")
+    left = F.greatest(F.least("room", F.lit(0)) + F.size("places"), F.lit(0))
+    found = found.withColumn("places", F.slice("places", F.lit(1), left))
+    low = F.size(F.filter("places", lambda x: ~x["late"]))
+    alone = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - F.greatest("room", F.lit(0)) - low
+    return found.select("node", "n", "kind", F.col("places.token").alias("prefix"), alone.alias("alone")).filter("size(prefix) > 0")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -129,11 +136,10 @@ def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     """Links (a, b) between classes that join all that are similar enough."""
     key = ["n", "kind", "prefix"]
     prefixes = _prefixes(rows, n, percent).transform(stored)
-    groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp")).transform(stored)
+    groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp"), F.min("alone").alias("alone")).transform(stored)
     members = prefixes.join(groups, key).select("grp", "kind", "node", "n").transform(stored)
-    # A set has n - before shingles from this one on; those of its class alone come before its prefix.
-    before = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - F.size("prefix")
-    lists = groups.select("grp", "kind", "n", before.alias("alone"), F.posexplode("prefix").alias("place", "token"))
+    # Up to so many shingles a set has from this one on; those of its class alone come before its prefix.
+    lists = groups.select("grp", "kind", "n", "alone", F.posexplode("prefix").alias("place", "token"))
     lists = lists.withColumn("after", F.col("n") - F.col("alone") - F.col("place")).drop("alone", "place")
 
     needed = members.select("node").distinct().join(classes, "node").select("node", F.col("first").alias("id"))
