@@ -9,7 +9,7 @@ from vintagelens.llm.labelled_pages import MARK, labelled_pages
 from vintagelens.llm.link_trust import judge_urls
 from vintagelens.llm.main_text import extract_main_text, train_block_field
 from vintagelens.llm.page_blocks import page_blocks
-from vintagelens.llm.vector_links import link_recall, link_vectors
+from vintagelens.llm.vector_links import Centers, link_recall, link_vectors
 
 
 def test_held_out_pages_get_their_labels():
@@ -73,3 +73,19 @@ def test_vectors_link_as_in_a_comparison_of_all_pairs(spark):
     assert [found[k].n_links for k in range(300)] == (close.sum(axis=1) - 1).tolist()
     assert all(found[k].n_links == 0 and found[k].kept for k in range(900, 905))
     assert link_recall(vectors, linked, every=3) == 1.0
+
+
+def test_lone_pairs_are_found_in_clusters_of_any_size(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(8000, 64)) + 0.5  # one side is denser, so some clusters are large
+    points[4000:] = points[:4000] + 0.1 * rng.normal(size=(4000, 64))
+    rows = [(k, p, 0) for k, p in enumerate(points.astype(np.float32).tolist())]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert found.filter("n_links = 1").count() >= 0.995 * len(rows)
+
+
+def test_centres_in_groups_are_found_as_if_all_were_compared():
+    rng = np.random.default_rng(6)
+    points, vectors = rng.normal(size=(3000, 16)), rng.normal(size=(500, 16))
+    exact, grouped = Centers(points).nearest(vectors), Centers(points, most=100).nearest(vectors)
+    assert np.mean([len(set(a) & set(b)) for a, b in zip(exact.tolist(), grouped.tolist(), strict=True)]) > 2.9

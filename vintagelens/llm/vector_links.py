@@ -4,8 +4,10 @@ Vectors of a label are dealt into overlapping clusters. Each cluster builds a
 flat graph: every vector points to close ones, pruned so that no neighbour can be
 reached through a closer one. The neighbour lists of all clusters are united.
 Each vector is then searched for from the medoid of its clusters: a greedy search
-leads to its surroundings, and every hit within range is expanded in turn. Hits
-join vectors into components, within which all cosines are worked out exactly.
+leads to its surroundings, and every hit within range is expanded in turn. A
+cluster too large for one graph has several, whose vectors are also compared with
+one another, so that no two vectors of a cluster miss each other. Hits join
+vectors into components, within which all cosines are worked out exactly.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ from vintagelens.llm.stored import stored
 #: Vectors that a cluster should have, and clusters that each vector goes to.
 CLUSTER = 1500
 OVERLAP = 3
-#: Cluster centres in all, which bounds what every executor gets. From CENTERS * CLUSTER
-#: vectors on clusters are larger, and parts of clusters are worked on side by side.
+#: Centres of a label that each vector is compared with. More centres are looked
+#: through in groups, and only the groups closest to the vector.
 CENTERS = 20_000
+GROUPS_SEEN = 32
 #: Neighbours that a vector keeps, chosen among so many closest ones; how much
 #: closer a way round may be before a neighbour is dropped.
 NEIGHBOURS = 24
@@ -180,16 +183,78 @@ def _count_links(least: float) -> Callable[[pa.Table], pa.Table]:
     return count
 
 
+def _joining(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few true places (row, column) as join the same rows and columns."""
+    rows_left, columns_left = close.any(axis=1), close.any(axis=0)
+    kept = [np.zeros((2, 0), int)]
+    while rows_left.any():
+        rows = np.array([np.argmax(rows_left)])
+        rows_left[rows] = False
+        while len(rows):
+            columns = np.flatnonzero(close[rows].any(axis=0) & columns_left)
+            columns_left[columns] = False
+            kept.append(np.stack((rows[np.argmax(close[np.ix_(rows, columns)], axis=0)], columns)))
+            if not len(columns):
+                break
+            reached = np.flatnonzero(close[:, columns].any(axis=1) & rows_left)
+            rows_left[reached] = False
+            if len(reached):
+                kept.append(np.stack((reached, columns[np.argmax(close[np.ix_(reached, columns)], axis=1)])))
+            rows = reached
+    found = np.concatenate(kept, axis=1)
+    return found[0], found[1]
+
+
+def _compare(least: float) -> Callable[[pa.Table], pa.Table]:
+    def compare(table: pa.Table) -> pa.Table:
+        """Links between the vectors of two parts of a cluster."""
+        left, right = (table.filter(pa.array(table.column("side").to_numpy() == side)) for side in (0, 1))
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        a, b = _joining(_matrix(left) @ _matrix(right).T >= least)
+        return pa.table({"a": left.column("node").to_numpy()[a], "b": right.column("node").to_numpy()[b]})
+
+    return compare
+
+
+class Centers:
+    """Cluster centres of one label; more than most are kept in groups around some of them."""
+
+    def __init__(self, points: np.ndarray, most: int = CENTERS) -> None:
+        self.points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+        self.groups: list[np.ndarray] = []
+        if len(points) > most:
+            self.heads = self.points[:: int(len(points) ** 0.5)]
+            runs = range(0, len(points), 10_000)
+            owner = np.concatenate([np.argmax(self.points[k : k + 10_000] @ self.heads.T, axis=1) for k in runs])
+            self.groups = [np.flatnonzero(owner == g) for g in range(len(self.heads))]
+
+    def nearest(self, vectors: np.ndarray, take: int = OVERLAP) -> np.ndarray:
+        """Per vector the numbers of the closest centres; -1 where there are fewer."""
+        vectors = vectors.astype(np.float32)
+        if not self.groups:
+            return np.argsort(-(vectors @ self.points.T), axis=1)[:, :take]
+        best = np.full((len(vectors), take), -1)
+        value = np.full((len(vectors), take), -2, np.float32)
+        seen = np.zeros((len(vectors), len(self.heads)), bool)
+        np.put_along_axis(seen, np.argsort(-(vectors @ self.heads.T), axis=1)[:, :GROUPS_SEEN], True, axis=1)
+        for g, held in enumerate(self.groups):
+            rows = np.flatnonzero(seen[:, g])
+            near = np.concatenate((value[rows], vectors[rows] @ self.points[held].T), axis=1)
+            names = np.concatenate((best[rows], np.broadcast_to(held, (len(rows), len(held)))), axis=1)
+            order = np.argpartition(-near, take - 1, axis=1)[:, :take]
+            value[rows], best[rows] = np.take_along_axis(near, order, axis=1), np.take_along_axis(names, order, axis=1)
+        return best
+
+
 def _clusters(nodes: DataFrame) -> DataFrame:
-    """Each vector once for every cluster it belongs to: cluster, part, node, vec."""
-    spark = nodes.sparkSession
-    total = nodes.count()
-    share = min(1 / CLUSTER, CENTERS / max(1, total))
-    drawn = F.pmod(F.xxhash64("node", F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30))
-    centers: dict[tuple[int, int], list] = {}
-    for r in nodes.filter(drawn).select("label", "node", "vec").collect():  # about CENTERS rows at most
-        centers.setdefault((r.label, len(r.vec)), []).append((r.node, r.vec))
-    shared = spark.sparkContext.broadcast({k: np.array([v for _, v in sorted(rows)], np.float64) for k, rows in centers.items()})
+    """Each vector once for every cluster it belongs to: cluster, parts, part, node, vec."""
+    drawn = F.pmod(F.xxhash64("node", F.lit(7)), F.lit(CLUSTER)) == 0
+    picked = nodes.filter(drawn).select("label", "node", "vec").toArrow().sort_by("node")  # one vector in CLUSTER
+    sizes = np.diff(picked.column("vec").combine_chunks().offsets.to_numpy()) if len(picked) else np.zeros(0, int)
+    names = picked.column("label").to_numpy()
+    centers = {(int(k), int(size)): Centers(_matrix(picked.filter(pa.array((names == k) & (sizes == size))))) for k, size in set(zip(names.tolist(), sizes.tolist(), strict=True))}
+    shared = nodes.sparkSession.sparkContext.broadcast(centers)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,22 +265,27 @@ def _clusters(nodes: DataFrame) -> DataFrame:
                 groups.setdefault(key, []).append(k)
             for key, rows in groups.items():
                 middle = shared.value.get(key)
-                if middle is not None and len(middle) > 1:
-                    near = _matrix(pa.table(batch.take(pa.array(rows)))) @ (middle / np.linalg.norm(middle, axis=1, keepdims=True)).T
-                    for k, row in zip(rows, np.argsort(-near, axis=1)[:, :OVERLAP].tolist(), strict=True):
-                        chosen[k] = row
+                if middle is not None and len(middle.points) > 1:
+                    near = middle.nearest(_matrix(pa.table(batch.take(pa.array(rows)))))
+                    for k, row in zip(rows, near.tolist(), strict=True):
+                        chosen[k] = [c for c in row if c >= 0]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.list_(pa.int32()))], [*batch.schema.names, "clusters"])
 
     spread = nodes.select("label", "node", "vec").mapInArrow(assign, "label long, node long, vec array<float>, clusters array<int>")
     spread = spread.select("label", F.size("vec").alias("size"), F.explode("clusters").alias("number"), "node", "vec")
     spread = spread.select(F.xxhash64("label", "size", "number").alias("cluster"), "node", "vec")
-    sizes = spread.groupBy("cluster").agg(F.count("*").alias("held"))
-    parts = F.ceil(F.col("held") / (3 * CLUSTER)).cast("int")
-    draw = F.pmod(F.xxhash64("node", "cluster"), F.lit(1 << 30))
-    # About 100 vectors of a large cluster are in all its parts and join them.
-    everywhere = (F.col("parts") > 1) & (draw < 100 * (1 << 30) / F.col("held"))
-    places = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array((draw % F.col("parts")).cast("int")))
-    return spread.join(sizes, "cluster").withColumn("parts", parts).select("cluster", F.explode(places).alias("part"), "node", "vec")
+    held = spread.groupBy("cluster").agg(F.ceil(F.count("*") / (3 * CLUSTER)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node", "cluster"), F.col("parts")).cast("int")
+    return spread.join(held, "cluster").select("cluster", "parts", part.alias("part"), "node", "vec")
+
+
+def _links_between_parts(placed: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between vectors in different parts of one cluster."""
+    cut = placed.filter("parts > 1")
+    later, earlier = F.sequence(F.col("part") + 1, F.col("parts") - 1), F.sequence(F.lit(0), F.col("part") - 1)
+    one = cut.filter("part < parts - 1").select("cluster", F.col("part").alias("i"), F.explode(later).alias("j"), F.lit(0).alias("side"), "node", "vec")
+    two = cut.filter("part > 0").select("cluster", F.explode(earlier).alias("i"), F.col("part").alias("j"), F.lit(1).alias("side"), "node", "vec")
+    return one.union(two).groupBy("cluster", "i", "j").applyInArrow(_compare(least), "a long, b long")
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -235,7 +305,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, id: str = "vec_id", ve
     placed = _clusters(nodes).transform(stored)
     lists = placed.groupBy("cluster", "part").applyInArrow(_build, "node long, to array<long>")
     lists = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("to"))).alias("to"))
-    found = placed.join(lists, "node").groupBy("cluster", "part").applyInArrow(_search(least), "a long, b long").transform(stored)
+    found = placed.join(lists, "node").groupBy("cluster", "part").applyInArrow(_search(least), "a long, b long")
+    found = found.union(_links_between_parts(placed, least)).transform(stored)
     joined = connected_components(found).transform(stored)
 
     members = nodes.join(joined, "node").select("component", "node", "copies", "vec")
