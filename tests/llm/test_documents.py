@@ -8,6 +8,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -185,3 +186,7 @@ def test_toxic_texts_are_found_with_signs_put_in(spark):
     found = {r.doc_id: r.predicted for r in score_toxicity(held, model).collect()}
     assert found == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0}
     assert score_toxicity(held, ToxicityModel([])).filter("predicted = 1").count() == 0
+    # Distorted on purpose: many signs put in, and the word at the end or in the middle of a long one.
+    forms = ["g.r.u.m.b.o.l.t", "gr*u*mb-o_lt", "g...r...u...m...b...o...l...t", "g1r2u3m4b5o6l7t", "tarenmordallinvikgrumbolt", "taren.mordal.grumbolt.linvik.sepo"]
+    found = model.score(pa.array([f"taren {form} mordal" for form in [*forms, "tarenmordallinviksepo", "t.a.r.e.n"]]))
+    assert (found >= 0.5).tolist() == [True] * len(forms) + [False] * 2

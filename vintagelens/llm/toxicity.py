@@ -1,8 +1,9 @@
 """Score texts for toxicity with a subsequence string kernel.
 
 Two words are as similar as they share subsequences of three signs, where gaps
-cost; an insult with signs put in or left out, or with another ending, stays
-close to its plain form. Comparing every word with every labelled text would be
+cost; an insult with a letter put in or left out, or with another ending, stays
+close to its plain form. Gaps of other signs than letters cost nothing, however
+many there are, and landmarks are also looked for inside of words. Comparing every word with every labelled text would be
 far too slow, so a Nystroem approximation maps words to their similarities with
 a few landmarks, word beginnings that labelled texts show to matter. A linear
 support vector machine over these, with calibrated scores, does the rest.
@@ -29,6 +30,8 @@ LANDMARKS = 32
 WORD_SIGNS = 11
 #: Less similar words count as unlike.
 LEAST_SIMILARITY = 0.55
+#: The same for stretches inside of words, where there are more to be alike by chance.
+LEAST_INSIDE = 0.7
 #: The model is fitted on about this many texts of each label, of up to this many characters.
 DOCS_PER_LABEL = 800
 TRAINING_CHARS = 20_000
@@ -71,6 +74,11 @@ def _signs(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(cut).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), WORD_SIGNS)
 
 
+def without_signs(words: list[str]) -> list[str]:
+    """The letters of the words, so that digits and punctuation put in do not part them."""
+    return pc.replace_substring_regex(pa.array(words, pa.string()), r"[^\p{L}\p{M}]+", "").to_pylist()
+
+
 def _letters(signs: np.ndarray) -> np.ndarray:
     """Which signs occur, as 64 bits a word."""
     bits = np.where(signs > 0, np.uint64(1) << (signs % 63).astype(np.uint64), np.uint64(0))
@@ -91,6 +99,7 @@ class ToxicityModel:
         self._marks = _signs(self.landmarks) if self.landmarks else np.zeros((0, WORD_SIGNS), np.uint32)
         self._norms = subsequence_kernel(self._marks, self._marks)
         self._held = _letters(self._marks)
+        self._inner = _letters(_signs([m.strip("^$") for m in self.landmarks])) if self.landmarks else self._held
         self._known: dict[str, np.ndarray | None] = {}
 
     def similarities(self, words: list[str]) -> np.ndarray:
@@ -109,8 +118,34 @@ class ToxicityModel:
             r, m = rows[k : k + 20_000], marks[k : k + 20_000]
             value = subsequence_kernel(signs[r], self._marks[m]) / np.sqrt(np.maximum(norms[r] * self._norms[m], 1e-12))
             found[r, m] = np.where(value >= LEAST_SIMILARITY, value, 0)
+        self._look_inside(words, found)
         return found
 
+    def _look_inside(self, words: list[str], found: np.ndarray) -> None:
+        """Raise found to the similarities with any stretch of the words as long as the landmark."""
+        lengths = np.array([len(w) for w in words], int)
+        signs = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        owner = np.repeat(np.arange(len(words)), lengths)
+        room = np.cumsum(lengths)[owner] - 1 - np.arange(len(signs))  # signs from here to the mark at the end
+        room[signs == ord("^")] = 0
+        bits = np.uint64(1) << (signs % 63).astype(np.uint64)
+        sizes = [len(m.strip("^$")) for m in self.landmarks]
+        for size in set(sizes):
+            held = bits[: max(0, len(bits) - size + 1)].copy()
+            for k in range(1, size):
+                held |= bits[k : k + len(held)]
+            starts = np.flatnonzero(room[: len(held)] >= size)
+            held = held[starts]
+            for m in (m for m, other in enumerate(sizes) if other == size):
+                spare = int(np.bitwise_count(self._inner[m]) > 6)
+                close = starts[np.bitwise_count(self._inner[m] & ~held) <= spare]
+                for k in range(0, len(close), 20_000):
+                    at = close[k : k + 20_000]
+                    part = signs[at[:, None] + np.arange(size)]
+                    mark = np.broadcast_to(self._marks[m], (len(at), WORD_SIGNS))
+                    value = subsequence_kernel(part, mark) / np.sqrt(np.maximum(subsequence_kernel(part, part) * self._norms[m], 1e-12))
+                    np.maximum.at(found, (owner[at], m), np.where(value >= LEAST_INSIDE, value, 0))
+
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text and landmark the logarithm of one plus all its words' similarities."""
         words, counts = split_words(texts)
@@ -121,7 +156,7 @@ class ToxicityModel:
         new = [w for w in names if w not in self._known]
         for k in range(0, len(new), 50_000):
             part = new[k : k + 50_000]
-            close = self.similarities([f"^{w}$" for w in part])
+            close = self.similarities([f"^{w}$" for w in without_signs(part)])
             some = close.any(axis=1)
             self._known.update((w, close[i] if some[i] else None) for i, w in enumerate(part))
         like = [self._known[w] for w in names]
@@ -185,7 +220,7 @@ def choose_landmarks(rows: list[tuple[str, int]], most: int = LANDMARKS) -> list
     words, counts = split_words(pa.array([text for text, _ in rows], pa.string()))
     ends = np.cumsum(counts).tolist()
     for k, (_, label) in enumerate(rows):
-        for part in _beginnings(words[ends[k] - int(counts[k]) : ends[k]].to_pylist()):
+        for part in _beginnings(without_signs(words[ends[k] - int(counts[k]) : ends[k]].to_pylist())):
             holders[label][part].add(k)
     total = [max(1, sum(label == y for _, label in rows)) for y in (0, 1)]
     useful = {p: len(holders[0].get(p, ())) / total[0] for p, held in holders[1].items() if len(held) >= max(2, total[1] / 100)}
