@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelens.llm.decontamination import find_benchmark_passages
+from vintagelens.llm.filter_audit import audit_filters
 from vintagelens.llm.jaccard_join import near_duplicate_classes
 from vintagelens.llm.language_id import identify_languages, learn_languages
 from vintagelens.llm.link_trust import Rule, judge_urls
 from vintagelens.llm.main_text import extract_main_text
+from vintagelens.llm.nearest_neighbours import nearest_neighbours
 from vintagelens.llm.secret_scan import find_secrets
 from vintagelens.llm.source_mixing import mix_sources
 from vintagelens.llm.token_files import token_index, write_token_files
@@ -106,3 +108,14 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the training mix takes each document."""
     mixed = mix_sources(table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of the filters."""
+    return audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
