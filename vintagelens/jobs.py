@@ -34,10 +34,16 @@ SHOCK_WINDOW = ("2020-03-01", "2021-06-30")
 # ------------------------------------------------------------------ inputs
 
 
-def log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version rows as they landed, invalid ones included."""
     return vintage_log.read_vintage_log(spark, f"{tables_dir}/vintage_log.parquet")
 
 
+def log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version rows that every analysis works on."""
+    return vintage_log.read_valid_versions(spark, f"{tables_dir}/vintage_log.parquet")
+
+
 def responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses_src.read_api_responses(spark, f"{tables_dir}/api_responses.parquet")
 
@@ -81,7 +87,7 @@ def _named_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_vintage_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land version rows into the clean versions table (and a quarantine)."""
     base = scratch_path(spark, "versions")
-    return vintage_log.land_vintage_log(log_table(spark, tables_dir), f"{base}/versions", f"{base}/quarantine")
+    return vintage_log.land_vintage_log(landed_log(spark, tables_dir), f"{base}/versions", f"{base}/quarantine")
 
 
 def ingest_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,7 +399,7 @@ def subgroup_magnitude(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from a version's public date to its landing, per series group."""
-    return arrivals.load_delay_distribution(log_table(spark, tables_dir))
+    return arrivals.load_delay_distribution(landed_log(spark, tables_dir))
 
 
 def combined_revision_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,19 @@
 
 from vintagelens.sqltext import with_ctes
 
-# Every version once: the latest-loaded copy, a figure before a withdrawal.
-VERSIONS = """
-SELECT series_id, obs_date, realtime_start, value FROM vintage_log
+# Rows that can be versions.
+VALID_ROWS = """
+SELECT * FROM vintage_log
+WHERE series_id IS NOT NULL AND obs_date IS NOT NULL AND realtime_start IS NOT NULL
+  AND day(obs_date) = 1 AND realtime_start > obs_date
+  AND (value IS NULL OR (isfinite(value) AND value >= 0))
+"""
+
+# Every version once: the latest-loaded copy, then the larger figure, a withdrawal last.
+VERSIONS = f"""
+SELECT series_id, obs_date, realtime_start, value FROM ({VALID_ROWS})
 QUALIFY row_number() OVER (PARTITION BY series_id, obs_date, realtime_start
-                           ORDER BY loaded_at DESC, value IS NOT NULL DESC) = 1
+                           ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1
 """
 
 _MONTHS = """

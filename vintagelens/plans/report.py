@@ -19,7 +19,7 @@ from vintagelens.plans.datasets import broad_revision_dataset, detailed_revision
 from vintagelens.session import scratch_path
 from vintagelens.sources import classification
 from vintagelens.sources.tables import safe_file_name, write_csv
-from vintagelens.sources.vintage_log import read_vintage_log
+from vintagelens.sources.vintage_log import read_valid_versions
 
 Analysis = Callable[[DataFrame], DataFrame]
 
@@ -128,7 +128,7 @@ def revision_report(
 
 def revision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full report over the landed tables, written below the shared folder."""
-    log = read_vintage_log(spark, f"{tables_dir}/vintage_log.parquet")
+    log = read_valid_versions(spark, f"{tables_dir}/vintage_log.parquet")
     lines = classification.read_industry_lines(spark, f"{tables_dir}/industry_lines.parquet")
     universe = classification.industry_universe(lines)
     broad = broad_revision_dataset(log, universe)

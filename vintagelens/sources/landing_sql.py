@@ -25,7 +25,7 @@ FROM valid GROUP BY series_id, obs_date, realtime_start
     latest="""
 SELECT series_id, obs_date, realtime_start, value FROM valid
 QUALIFY row_number() OVER (PARTITION BY series_id, obs_date, realtime_start
-                           ORDER BY loaded_at DESC, value IS NOT NULL DESC) = 1
+                           ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1
 """,
 )
 

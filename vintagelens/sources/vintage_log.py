@@ -62,18 +62,24 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def read_valid_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed version rows and leave out those that cannot be versions."""
+    return split_valid(read_vintage_log(spark, path))[0]
+
+
 def copy_order() -> F.Column:
     """Order of the copies of one version: the latest loaded wins, and at
-    equal load times a figure wins over a withdrawal.  Copies normally agree,
-    so this only matters for conflicting deliveries, and it makes the pick
-    independent of how rows are partitioned."""
-    return F.struct(F.col("loaded_at"), F.col("value").isNotNull())
+    equal load times a figure wins over a withdrawal (nulls sort lowest) and the
+    larger figure over the smaller.  Copies normally agree, so this only matters
+    for conflicting deliveries, and it makes the pick independent of how rows
+    are partitioned."""
+    return F.struct("loaded_at", "value")
 
 
 def version_order() -> F.Column:
     """Order of all rows of one series-month: publication date first, then
     :func:`copy_order`.  The maximum is the version in force, resolved."""
-    return F.struct(F.col("realtime_start"), F.col("loaded_at"), F.col("value").isNotNull())
+    return F.struct("realtime_start", "loaded_at", "value")
 
 
 def resolve_versions(log: DataFrame) -> DataFrame:

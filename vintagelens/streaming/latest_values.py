@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA, version_order
+from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA, split_valid, version_order
 from vintagelens.session import ensure_checkpoint_dir
 from vintagelens.streaming.merge import merge_into
 from vintagelens.streaming.sources import stream_files
@@ -54,7 +54,7 @@ def start_latest_values(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream from the landed version files into ``table_path``."""
-    log = stream_files(spark, source_path, VINTAGE_LOG_SCHEMA, max_files_per_trigger)
+    log, _ = split_valid(stream_files(spark, source_path, VINTAGE_LOG_SCHEMA, max_files_per_trigger))
     writer = (
         latest_values(log)
         .writeStream.outputMode("update")

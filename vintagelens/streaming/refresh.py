@@ -22,7 +22,7 @@ from vintagelens.operators.revisions import (
     log_values_at_horizons,
     revision_measures,
 )
-from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA
+from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA, split_valid
 from vintagelens.session import ensure_checkpoint_dir
 from vintagelens.streaming.merge import merge_into
 from vintagelens.streaming.sources import stream_files
@@ -54,7 +54,7 @@ def start_revision_refresh(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the refresh stream from landed version files into ``table_path``."""
-    log = stream_files(spark, source_path, VINTAGE_LOG_SCHEMA, max_files_per_trigger)
+    log, _ = split_valid(stream_files(spark, source_path, VINTAGE_LOG_SCHEMA, max_files_per_trigger))
     probes = log_values_at_horizons(log, (0, 1, 2), start, end, known_through)
     writer = (
         probes.writeStream.outputMode("update")
