@@ -12,8 +12,8 @@ import pytest
 from tests.compare import assert_same_rows, duck_tables
 from tests.conftest import tables
 from vintagelens import jobs
-from vintagelens.operators import arrivals_sql, asof_sql, revisions_sql, stats_sql
-from vintagelens.plans import datasets_sql
+from vintagelens.operators import arrivals_sql, asof_sql, changes_sql, revisions_sql, stats_sql
+from vintagelens.plans import audits_sql, datasets_sql
 from vintagelens.sources import landing_sql
 
 SERIES_MONTH = ["series_id", "obs_date"]
@@ -77,6 +77,18 @@ CASES = [
     ("shock_multiplier", stats_sql.SHOCK_MULTIPLIER, None),
     ("subgroup_magnitude", stats_sql.SUBGROUP_MAGNITUDE, ["subgroup", "industry_name"]),
     ("load_delays", arrivals_sql.LOAD_DELAYS, ["series_group", "delay_days"]),
+    ("changes_between_dates", changes_sql.CHANGES_BETWEEN_DATES, SERIES_MONTH),
+    ("reported_change_revisions", changes_sql.REPORTED_CHANGE_REVISIONS, SERIES_MONTH),
+    ("release_bulletin", changes_sql.RELEASE_BULLETIN, ["series_id", "as_of_date"]),
+    ("revision_sources", changes_sql.REVISION_SOURCES, SERIES_MONTH),
+    ("past_run_audit", changes_sql.PAST_RUN_AUDIT, SERIES_MONTH),
+    ("series_quality_audit", changes_sql.SERIES_QUALITY_AUDIT, ["series_id"]),
+    ("sector_total_reconciliation", audits_sql.SECTOR_TOTAL_RECONCILIATION, ["obs_date"]),
+    ("bias_correction_backtest", audits_sql.BIAS_CORRECTION_BACKTEST, ["series_id"]),
+    ("extreme_revisions", audits_sql.EXTREME_REVISIONS, SERIES_MONTH),
+    ("history_gaps", audits_sql.HISTORY_GAPS, ["series_id", "vintage_date", "gap_start"]),
+    ("log_from_snapshots", audits_sql.LOG_FROM_SNAPSHOTS, SERIES_MONTH + ["realtime_start"]),
+    ("report_from_stored_revisions", audits_sql.REPORT_FROM_STORED_REVISIONS, ["section", "measure", "rank"]),
 ]
 
 # Rounded outputs may differ by one unit in the last place when a value sits

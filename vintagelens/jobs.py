@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagelens.operators import arrivals, asof, correlation, distributions, fit, releases, revisions, stats, windows
+from vintagelens.functions import series_supersector
+from vintagelens.operators import arrivals, asof, changes, correlation, distributions, fit, quality, releases, revisions, stats, windows
 from vintagelens.operators.hierarchy import TOTAL_INDUSTRY_NAME, TOTAL_SERIES_ID, expand_supersector
 from vintagelens.operators.hierarchy import level_counts as _level_counts
+from vintagelens.operators.planning import history_gaps as _history_gaps
 from vintagelens.operators.planning import pending_snapshots as _pending_snapshots
 from vintagelens.operators.planning import snapshot_log_agreement as _snapshot_log_agreement
 from vintagelens.operators.planning import vintage_requests as _vintage_requests
-from vintagelens.plans import datasets, revision_store
+from vintagelens.plans import datasets, revision_store, stored_report
 from vintagelens.session import scratch_path, shared_dir
 from vintagelens.sources import api_responses as responses_src
 from vintagelens.sources import classification, vintage_log
@@ -427,3 +429,92 @@ def release_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each February benchmark changed in older months."""
     return releases.benchmark_restatements(vintage_log.ingest_vintage_log(log_table(spark, tables_dir)))
+
+
+# ------------------------------------------- changes, audits and backtests
+
+
+def changes_between_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a user who last looked before the 2019 restatement has to update."""
+    return asof.changes_between(log_table(spark, tables_dir), "2019-08-07", "2019-09-07")
+
+
+def reported_change_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly gains and losses as first reported and as revised."""
+    return changes.reported_change_revisions(log_table(spark, tables_dir))
+
+
+def release_bulletin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each monthly release said of every series."""
+    return changes.release_bulletin(log_table(spark, tables_dir))
+
+
+def revision_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What has moved each first estimate up to now."""
+    return changes.revision_sources(log_table(spark, tables_dir))
+
+
+def past_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates of a run in mid-2021 that late deliveries have changed since."""
+    return changes.past_run_audit(log_table(spark, tables_dir), "2021-07-01 00:00:00", "2021-06-30")
+
+
+def series_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, withdrawals, invalid rows and contradictions per series."""
+    return quality.series_quality_audit(landed_log(spark, tables_dir))
+
+
+def sector_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the sectors add up to the headline total, month by month."""
+    return stats.sector_total_reconciliation(_broad(spark, tables_dir))
+
+
+def bias_correction_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a series' own recent revisions would have improved its first estimates."""
+    return windows.bias_correction_backtest(revision_store.bucketed_revisions(_revisions(spark, tables_dir)))
+
+
+def volatility_for_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series that are revised more erratically than others of their size."""
+    series = stats.series_revision_stats(_revisions(spark, tables_dir)).where("avg_estimate_t > 0 and std_1m_pct is not null")
+    series = series.withColumn("supersector_code", series_supersector("series_id")).where(F.col("supersector_code").isNotNull())
+    path = scratch_path(spark, "series-sizes")
+    series.select("series_id", "supersector_code", F.col("avg_estimate_t").alias("avg_employment"), F.col("std_1m_pct").alias("std_revision")).write.parquet(path)
+    return fit.volatility_for_size(spark.read.parquet(path))
+
+
+def extreme_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First revisions above the 98th percentile of their supersector, to look at one by one."""
+    rows = _revisions(spark, tables_dir).withColumn("supersector_code", series_supersector("series_id"))
+    path = scratch_path(spark, "revisions-by-supersector")
+    rows.select("series_id", "obs_date", "supersector_code", "revision_1month", "revision_1month_pct").write.parquet(path)
+    found = distributions.extreme_values(spark.read.parquet(path), "revision_1month_pct", "supersector_code")
+    return found.select("series_id", "obs_date", "supersector_code", "revision_1month", "revision_1month_pct", "threshold")
+
+
+def wide_revision_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First revisions by month, with a column for each supersector of the classification."""
+    named = _sectors(spark, tables_dir).withColumn("industry_name", F.col("supersector_name"))
+    names = [name for _, name in classification.SUPERSECTOR_NAMES]
+    return correlation.wide_revision_matrix(correlation.revision_matrix(named), names)
+
+
+def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months that must still be requested before responses hold the full history."""
+    return _history_gaps(responses_table(spark, tables_dir))
+
+
+def log_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A version log rebuilt from responses, written as a table."""
+    history = responses_src.version_history(responses_table(spark, tables_dir))
+    path = scratch_path(spark, "version-history")
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def report_from_stored_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export both revision datasets as CSV, then report from these files alone."""
+    folder = scratch_path(spark, "stored-report")
+    write_csv(_broad(spark, tables_dir), f"{folder}/csv/broad")
+    write_csv(_detail(spark, tables_dir), f"{folder}/csv/detail")
+    return stored_report.report_from_stored_revisions(spark, f"{folder}/csv/broad", f"{folder}/csv/detail", folder)

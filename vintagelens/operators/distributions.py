@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintagelens.operators.quantiles import exact_quantiles
+
 
 def _bin_index(x: F.Column, lo: F.Column, w: F.Column, bins: int) -> F.Column:
     """Index of the half-open bin [lo + i*w, lo + (i+1)*w) holding x, the
@@ -86,3 +88,12 @@ def approx_quantiles(values: DataFrame, value: str, by: Sequence[str], qs: Seque
     out = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
     names = [f"q{int(round(x * 100)):02d}" for x in qs]
     return out.select(*by, "n_values", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def extreme_values(rows: DataFrame, value: str, by: str, q: float = 0.98, margin: float = 1e-9) -> DataFrame:
+    """Rows whose absolute ``value`` lies above the exact ``q`` quantile of its
+    group, by more than ``margin``, with that ``threshold``.  Rows without a
+    value or a group don't count."""
+    rows = rows.where(F.col(value).isNotNull() & F.col(by).isNotNull())
+    thresholds = exact_quantiles(rows.withColumn("size", F.abs(value)), "size", [by], q).withColumnRenamed("quantile", "threshold")
+    return rows.join(thresholds, by).where(F.abs(value) > F.col("threshold") + margin)

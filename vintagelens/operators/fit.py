@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vintagelens.session import ensure_checkpoint_dir
+from vintagelens.session import ensure_checkpoint_dir, scratch_path
 
 DAMPING = (0.0, 1e-4, 1e-2, 1.0, 1e2, 1e4)
 
@@ -127,3 +127,59 @@ def power_law_curve(points: DataFrame, x: str = "avg_employment", y: str = "std_
     grid = spark.range(n).select(F.col("id").cast("int").alias("i"))
     xs = F.lit(lo) + F.col("i") * F.lit((hi - lo) / (n - 1) if n > 1 else 0.0)
     return grid.select("i", xs.alias("x")).select("i", "x", (F.lit(r["a"]) * F.pow("x", F.lit(r["b"]))).alias("y"))
+
+
+def grouped_power_laws(
+    points: DataFrame, by: str, x: str, y: str, lowest: float = -5.0, highest: float = 5.0, cells: int = 320, halvings: int = 18
+) -> DataFrame:
+    """A curve ``y = a * x**b`` per group, all fitted at once: ``by``, a, b, n_points.
+
+    For a given b the best a is known, so only b is searched for. A grid over the
+    whole range finds every valley of the squared error; each is then narrowed
+    down, and the deepest one wins (ties: the smaller b). A step is one
+    aggregation over all groups, whose parameters stay in a table. Points need x
+    above 0; those with null or other x don't count, and a group needs two points."""
+    spark = points.sparkSession
+    known = points.where(F.col(by).isNotNull() & (F.col(x) > 0) & F.col(y).isNotNull())
+    path = scratch_path(spark, "fit-points")
+    known.select(F.col(by).alias("g"), F.log(x).alias("log_x"), F.col(y).cast("double").alias("y")).write.parquet(path)
+    known = spark.read.parquet(path)
+    width, split = (highest - lowest) / cells, 8
+    counted = known.groupBy("g").agg(F.count("*").alias("n_points"), F.avg("log_x").alias("middle")).where("n_points > 1")
+    grid = F.transform(F.sequence(F.lit(0), F.lit(cells)), lambda k: F.lit(lowest) + k * F.lit(width))
+    valleys = counted.select("g", "middle", F.lit(0).alias("valley"), grid.alias("tries"))
+    for step in range(1 + math.ceil(halvings / math.log2(split))):
+        # Sizes relative to the group's middle keep the powers within range.
+        power = F.exp(F.col("b") * (F.col("log_x") - F.col("middle")))
+        tried = known.join(valleys, "g").select("g", "middle", "valley", F.explode("tries").alias("b"), "log_x", "y").withColumn("p", power)
+        tried = tried.groupBy("g", "middle", "valley", "b").agg(F.sum(F.col("y") * F.col("p")).alias("yp"), F.sum(F.col("p") * F.col("p")).alias("pp"))
+        # What the curve explains of the sum of squares; the error is the rest.
+        tried = tried.withColumn("explained", F.col("yp") * F.col("yp") / F.col("pp"))
+        if step == 0:
+            line = Window.partitionBy("g").orderBy("b")
+            before, after = (F.coalesce(f("explained").over(line), F.lit(-1.0)) for f in (F.lag, F.lead))
+            best = tried.select("*", before.alias("before"), after.alias("after")).where("explained > before and explained >= after")
+            best = best.withColumn("valley", F.row_number().over(line))
+        else:
+            line = Window.partitionBy("g", "valley").orderBy(F.desc("explained"), "b")
+            best = tried.withColumn("place", F.row_number().over(line)).where("place = 1")
+        path = scratch_path(spark, "fit-step")
+        best.select("g", "middle", "valley", "b", "yp", "pp", "explained").write.parquet(path)
+        best = spark.read.parquet(path)
+        width /= split
+        around = F.transform(F.sequence(F.lit(-split), F.lit(split)), lambda k: F.least(F.greatest(F.col("b") + k * F.lit(width), F.lit(lowest)), F.lit(highest)))
+        valleys = best.select("g", "middle", "valley", F.array_distinct(around).alias("tries"))
+    deepest = best.groupBy("g").agg(F.max_by(F.struct("b", "yp", "pp", "middle"), F.struct("explained", -F.col("b"))).alias("fit"))
+    a = F.col("fit.yp") / F.col("fit.pp") * F.exp(-F.col("fit.b") * F.col("fit.middle"))
+    return counted.join(deepest, "g").select(F.col("g").alias(by), a.alias("a"), F.col("fit.b").alias("b"), "n_points")
+
+
+def volatility_for_size(series: DataFrame, by: str = "supersector_code", x: str = "avg_employment", y: str = "std_revision") -> DataFrame:
+    """Each series' volatility beside that of the size curve of its group.
+
+    ``expected_std`` is null in groups with one series, and ``ratio`` where the
+    curve gives 0 too."""
+    fits = grouped_power_laws(series, by, x, y)
+    expected = F.col("a") * F.pow(x, "b")
+    rows = series.join(fits, by, "left").withColumn("expected_std", expected)
+    return rows.select("series_id", by, x, y, "expected_std", F.try_divide(F.col(y), F.when(F.col("expected_std") != 0, F.col("expected_std"))).alias("ratio"))

@@ -7,14 +7,14 @@ key (series, as-of date).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagelens.functions import probe_date
 from vintagelens.operators.asof import values_known_on
 from vintagelens.operators.common import as_date, date_lit
 from vintagelens.operators.revisions import DEFAULT_END, DEFAULT_PROBE_DAY, DEFAULT_START
-from vintagelens.sources.api_responses import clean_snapshots, counted_responses, observation_elements
+from vintagelens.sources.api_responses import clean_snapshots, counted_responses, is_success, observation_elements
 
 
 def vintage_requests(
@@ -70,6 +70,36 @@ def pending_snapshots(
     )
 
 
+def history_gaps(
+    responses: DataFrame, first_month="2011-10-01", first_probe="2012-02-07", last_probe="2025-09-07"
+) -> DataFrame:
+    """Unbroken runs of months that no successful response covers, per series
+    and as-of date, up to the month before the as-of date.
+
+    Each response covers the months whose 1st lies in the range it asked for, so
+    two halves cover the whole. Ranges are walked in order of their start, with
+    one empty range behind the last wanted month to close the final gap."""
+    number = lambda day: F.year(day) * 12 + F.month(day) - 1
+    month = lambda n: F.make_date(F.floor(n / 12).cast("int"), (n % 12 + 1).cast("int"), F.lit(1))
+    first, end = number(date_lit(first_month)), number(F.col("vintage_date"))
+    day = as_date(first_probe).day
+    covered = responses.where(is_success() & F.col("vintage_date").between(date_lit(first_probe), date_lit(last_probe)) & (F.dayofmonth("vintage_date") == day))
+    covered = covered.select(
+        "series_id",
+        "vintage_date",
+        F.greatest(number(F.date_sub("obs_start", 1)) + 1, first).alias("low"),
+        F.least(number(F.col("obs_end")), end - 1).alias("high"),
+    ).where("low <= high").distinct()
+    probes = F.sequence(date_lit(first_probe), date_lit(last_probe), F.expr("INTERVAL 1 MONTH"))
+    plan = responses.select("series_id").distinct().select("series_id", F.explode(probes).alias("vintage_date"))
+    ranges = covered.union(plan.select("series_id", "vintage_date", end, end))
+    before = Window.partitionBy("series_id", "vintage_date").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("high").over(before), first - 1)
+    return ranges.withColumn("gap", reached + 1).where("gap < low").select(
+        "series_id", "vintage_date", month(F.col("gap")).alias("gap_start"), month(F.col("low") - 1).alias("gap_end"), (F.col("low") - F.col("gap")).alias("n_months")
+    )
+
+
 def snapshot_log_agreement(responses: DataFrame, log: DataFrame) -> DataFrame:
     """Every as-of value on which landed snapshots and the version log
     disagree: a value missing on one side, or two different numbers."""

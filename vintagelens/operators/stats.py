@@ -317,6 +317,34 @@ def state_revision_stats(rev: DataFrame) -> DataFrame:
     )
 
 
+def sector_total_reconciliation(broad: DataFrame, total_id: str = "PAYNSA", level: int = 2, digits: int = 6) -> DataFrame:
+    """Per month: the headline total against the sum of its sectors, in first
+    estimates and first revisions, and the sector that was revised most (ties:
+    the smallest series id; null if none was revised)."""
+    total, sector = F.col("series_id") == total_id, F.col("display_level") == level
+    size = F.abs(R1)
+    rows = broad.groupBy("obs_date").agg(
+        F.count_if(sector).alias("n_sectors"),
+        F.max(F.when(total, F.col("estimate_t"))).alias("total_estimate"),
+        F.sum(F.when(sector, F.col("estimate_t"))).alias("sector_estimate"),
+        F.max(F.when(total, F.col(R1))).alias("total_revision"),
+        F.sum(F.when(sector, F.col(R1))).alias("sector_revision"),
+        F.min_by("industry_name", F.when(sector & (size > 0), F.struct(-size, "series_id"))).alias("most_revised_sector"),
+    )
+    figure = lambda c: F.round(c, digits)
+    return rows.select(
+        "obs_date",
+        "n_sectors",
+        figure("total_estimate").alias("total_estimate"),
+        figure("sector_estimate").alias("sector_estimate"),
+        figure(F.col("total_estimate") - F.col("sector_estimate")).alias("estimate_gap"),
+        figure("total_revision").alias("total_revision"),
+        figure("sector_revision").alias("sector_revision"),
+        figure(F.col("total_revision") - F.col("sector_revision")).alias("revision_gap"),
+        "most_revised_sector",
+    )
+
+
 # ----------------------------------------------------------------- ranking
 
 

@@ -69,3 +69,21 @@ def revision_timeline(rev: DataFrame) -> DataFrame:
     return rev.select("series_id", "obs_date", F.explode(cells).alias("c")).select(
         "series_id", "obs_date", "c.horizon", "c.revision", "c.revision_pct"
     )
+
+
+def bias_correction_backtest(rev: DataFrame, rows_before: int = 12, least: int = 6, digits: int = 6) -> DataFrame:
+    """Per series: the error of its first estimates against the next release, as
+    published and corrected by the mean revision of the rows before.
+
+    Those revisions were all public by the first probe of the row they correct.
+    A row counts if at least ``least`` of them are known and the next release is;
+    series without such a row are left out. On a table bucketed by series this
+    needs no shuffle."""
+    before = Window.partitionBy("series_id").orderBy("obs_date").rowsBetween(-rows_before, -1)
+    usual = F.when(F.count("revision_1month_pct").over(before) >= least, F.avg("revision_1month_pct").over(before))
+    rows = rev.select("series_id", "estimate_t", "estimate_t1", usual.alias("expected")).where(F.col("expected").isNotNull() & F.col("estimate_t1").isNotNull())
+    corrected = F.col("estimate_t") * (1 + F.col("expected") / 100)
+    error = lambda estimate: F.round(F.avg(F.abs(F.col("estimate_t1") - estimate)), digits)
+    return rows.groupBy("series_id").agg(
+        F.count("*").alias("n_months"), error(F.col("estimate_t")).alias("mean_abs_error"), error(corrected).alias("mean_abs_error_corrected")
+    )

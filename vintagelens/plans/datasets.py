@@ -7,7 +7,7 @@ and the metadata join afterwards is a broadcast of the selected dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelens.operators.hierarchy import (
@@ -25,7 +25,10 @@ from vintagelens.operators.revisions import (
     DEFAULT_START,
     REVISION_COLUMNS,
     build_revision_table,
+    snapshot_revision_table,
 )
+from vintagelens.sources.api_responses import clean_snapshots, failed_responses
+from vintagelens.sources.response_archive import read_archive, split_bodies
 
 METADATA_COLUMNS = ["nsa_series_id", "industry_name", "supersector_name"]
 BROAD_COLUMNS = REVISION_COLUMNS + METADATA_COLUMNS + ["display_level"]
@@ -97,6 +100,21 @@ def coverage(broad: DataFrame, requested: DataFrame) -> DataFrame:
     return out.withColumn("series_missing", F.col("series_requested") - F.col("series_with_rows"))
 
 
+def dataset_from_archive(spark: SparkSession, archive_path: str, universe: DataFrame, out_dir: str) -> DataFrame:
+    """Revisions with industry metadata, built from archived response bodies.
+
+    Writes broken bodies, failed requests and the dataset (Parquet and CSV) as
+    tables below ``out_dir``. Every series has its rows, named or not."""
+    responses, broken = split_bodies(read_archive(spark, archive_path))
+    broken.write.parquet(f"{out_dir}/broken_bodies")
+    responses.write.parquet(f"{out_dir}/responses")
+    responses = spark.read.schema(responses.schema).parquet(f"{out_dir}/responses")
+    failed_responses(responses).write.parquet(f"{out_dir}/failed_requests")
+    rev = snapshot_revision_table(clean_snapshots(responses))
+    named = label_total(attach_metadata(rev, universe, with_level=True))
+    return write_dataset(named.select(*REVISION_COLUMNS, "industry_name", "supersector_name", "display_level"), out_dir, "archived_revisions")
+
+
 def sector_rows(broad: DataFrame, level: int = 2) -> DataFrame:
     """Broad rows of one display level that have a name."""
     return broad.where((F.col("display_level") == F.lit(level)) & F.col("industry_name").isNotNull())

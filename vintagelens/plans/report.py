@@ -9,6 +9,7 @@ datasets are also written as CSV for interchange.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +76,19 @@ DETAIL_ANALYSES: dict[str, Analysis] = {
     "detail_revision_magnitude": lambda d: stats.revision_magnitude(d, with_count=False),
     "detail_directional_bias": stats.directional_bias,
     "detail_top_magnitude": lambda d: stats.top_k(stats.revision_magnitude(d, with_count=False), "avg_abs_revision", 3),
+    "subgroup_magnitude": stats.subgroup_magnitude,
+}
+
+#: Analyses of all detail rows, those of industries without a name included.
+POOLED_ANALYSES: dict[str, Analysis] = {
     "pooled_summary": stats.pooled_summary,
     "shock_multiplier": lambda d: stats.shock_multiplier(d, "2020-03-01", "2021-06-30"),
-    "subgroup_magnitude": stats.subgroup_magnitude,
 }
 
+#: Result tables that are written at the same time. Most are small jobs that
+#: leave executors idle when they run one by one.
+WRITERS = 6
+
 
 def _persist(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
@@ -96,34 +105,41 @@ def revision_report(
 ) -> DataFrame:
     """Write every analysis under ``out_dir``; returns an index of the
     written tables (name, group, path)."""
-    spark = broad.sparkSession
-    written: list[tuple[str, str, str]] = []
-
     broad = _persist(broad, f"{out_dir}/inputs/broad")
     write_csv(broad, f"{out_dir}/csv/broad_revisions")
     write_csv(
         stats.sector_summary(broad, total_name=TOTAL_INDUSTRY_NAME).coalesce(1),
         f"{out_dir}/csv/sector_summary_statistics",
     )
+    if detail is not None:
+        detail = _persist(detail, f"{out_dir}/inputs/detail")
+        name = safe_file_name(detail_name, detail_code)
+        write_csv(detail, f"{out_dir}/csv/detailed_level{detail_level}_{detail_code}_{name}")
+    return write_analyses(broad, out_dir, detail)
+
+
+def write_analyses(broad: DataFrame, out_dir: str, detail: DataFrame | None = None) -> DataFrame:
+    """Write one result table per analysis of stored datasets below ``out_dir``;
+    returns an index of the tables (name, group, path).  Without ``detail`` the
+    drill-down analyses are left out."""
     groups = [
         ("headline", HEADLINE_ANALYSES, headline_rows(broad)),
         ("sector", SECTOR_ANALYSES, sector_rows(broad)),
         ("broad", BROAD_ANALYSES, broad),
     ]
     if detail is not None:
-        detail = _persist(detail, f"{out_dir}/inputs/detail")
-        name = safe_file_name(detail_name, detail_code)
-        write_csv(detail, f"{out_dir}/csv/detailed_level{detail_level}_{detail_code}_{name}")
         groups.append(("detail", DETAIL_ANALYSES, detail.where(F.col("industry_name").isNotNull())))
-        groups.append(("detail_all", {"pooled_summary": stats.pooled_summary}, detail))
-    for group, analyses, rows in groups:
-        for name, analysis in analyses.items():
-            if group == "detail" and name == "pooled_summary":
-                continue
-            path = f"{out_dir}/{group}/{name}"
-            analysis(rows).write.mode("overwrite").parquet(path)
-            written.append((name, group, path))
-    return spark.createDataFrame(written, "table_name string, report_group string, path string")
+        groups.append(("detail_all", POOLED_ANALYSES, detail))
+    tasks = [(name, group, f"{out_dir}/{group}/{name}", analysis, rows) for group, analyses, rows in groups for name, analysis in analyses.items()]
+
+    def write(task: tuple[str, str, str, Analysis, DataFrame]) -> tuple[str, str, str]:
+        name, group, path, analysis, rows = task
+        analysis(rows).write.mode("overwrite").parquet(path)
+        return name, group, path
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        written = list(pool.map(write, tasks))
+    return broad.sparkSession.createDataFrame(written, "table_name string, report_group string, path string")
 
 
 def revision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

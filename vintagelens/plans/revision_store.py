@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelens.operators.revisions import REVISION_COLUMNS, build_revision_table
-from vintagelens.session import file_version, path_exists
+from vintagelens.session import file_version, path_exists, scratch_path
 from vintagelens.sources.api_responses import series_bucket
 
 
@@ -68,5 +68,19 @@ def write_revision_table(log: DataFrame, path: str, n_buckets: int = 64, n_waves
     return spark.read.schema(rows.schema).parquet(folder).select(*REVISION_COLUMNS)
 
 
+def bucketed_revisions(rev: DataFrame, n_buckets: int = 64) -> DataFrame:
+    """The same revisions in a table bucketed by series and sorted by month.
+
+    Whatever groups or orders its rows by series reads each bucket in one task
+    and needs no shuffle, so one table serves any number of per-series analyses.
+    Rows are dealt like the buckets before the write: each has one file."""
+    spark = rev.sparkSession
+    path = scratch_path(spark, "bucketed-revisions")
+    name = f"revisions_{path.rsplit('-', 1)[-1]}"
+    writer = rev.repartition(n_buckets, "series_id").write.bucketBy(n_buckets, "series_id").sortBy("series_id", "obs_date")
+    writer.option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def _mark(spark: SparkSession, marker: str) -> None:
     spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(marker)

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from vintagelens.functions import finite_number
+from vintagelens.functions.columns import finite_number, strip_text
 
 OBSERVATION_TYPE = StructType([StructField("date", StringType()), StructField("value", StringType())])
 
@@ -108,6 +108,27 @@ def clean_snapshots(responses: DataFrame) -> DataFrame:
     ).select(*SNAPSHOT_COLUMNS)
 
 
+def version_history(responses: DataFrame) -> DataFrame:
+    """A version log rebuilt from what responses said on their as-of dates.
+
+    A counted response states the figure of a month, or that there is none (the
+    text ``.``). Each first figure and each later statement that differs from the
+    one before it is a version: the change became public after ``changed_after``
+    and by ``realtime_start``. A null value withdraws the figure."""
+    elements = observation_elements(counted_responses(responses)).where(F.col("obs_date").isNotNull())
+    said = elements.groupBy("series_id", "vintage_date", "obs_date").agg(
+        F.max_by("value", F.when(F.col("value").isNotNull(), F.col("pos"))).alias("value"),
+        F.coalesce(F.bool_or(strip_text("value_text") == "."), F.lit(False)).alias("none"),
+    )
+    line = Window.partitionBy("series_id", "obs_date").orderBy("vintage_date")
+    said = said.where(F.col("value").isNotNull() | F.col("none")).select(
+        "*", F.lag("value").over(line).alias("before"), F.lag("vintage_date").over(line).alias("changed_after")
+    )
+    return said.where(~F.col("value").eqNullSafe(F.col("before"))).select(
+        "series_id", "obs_date", F.col("vintage_date").alias("realtime_start"), "value", "changed_after"
+    )
+
+
 def rejected_value_counts(responses: DataFrame) -> DataFrame:
     """Per successful response: elements, rejected value texts and bad dates."""
     elements = observation_elements(responses.where(is_success()))

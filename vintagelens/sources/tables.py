@@ -44,7 +44,7 @@ def read_revisions(spark: SparkSession, path: str) -> DataFrame:
 
     Every column is read as text and cast by name, so both layouts (with or
     without ``display_level``) load; the level is read as a double first, which
-    also accepts ``2.0``.
+    also accepts ``2.0``.  A table without it gets a null level.
     """
     raw = spark.read.option("header", True).csv(path)
     cols = []
@@ -58,4 +58,6 @@ def read_revisions(spark: SparkSession, path: str) -> DataFrame:
             cols.append(c.try_cast("double").alias(name))
         else:
             cols.append(c.alias(name))
+    if "display_level" not in raw.columns:
+        cols.append(F.lit(None).cast("int").alias("display_level"))
     return raw.select(*cols)
