@@ -39,7 +39,8 @@ STORED = "doc_id long, shard int, n_tokens long, ids array<int>"
 
 #: Signs that end a word, with the letter before them and the white space after. Those
 #: of contractions and of special tokens are left out: they can be part of a longer unit.
-_WORD_END = r"""(\pL)([!"#$%&()*+,\-./:;=?@\[\\\]^_`{}~]+)(?:\s|$)"""
+#: The one letter whose small form ends in a mark is left out too: the mark joins the sign.
+_WORD_END = r"""([^\PL\x{130}])([!"#$%&()*+,\-./:;=?@\[\\\]^_`{}~]+)(?:\s|$)"""
 
 
 class WordEncoder:
@@ -94,7 +95,9 @@ class WordEncoder:
         """All ids, each text's followed by end_id, and where each text's ids start."""
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _WORD_END, r"\1 \2 "))
         words = split.flatten().dictionary_encode()
-        small = pc.ascii_lower(words.dictionary).dictionary_encode()
+        # The tokenizer looks for special tokens and composes marks before letters become small.
+        early = pc.or_(pc.match_substring(words.dictionary, "<|"), pc.invert(pc.string_is_ascii(words.dictionary)))
+        small = pc.if_else(early, words.dictionary, pc.ascii_lower(words.dictionary)).dictionary_encode()
         ids, begins, sizes = self._encode_words(small.dictionary)
         order = small.indices.to_numpy()[words.indices.to_numpy()]
         begins, sizes = begins[order], sizes[order]
