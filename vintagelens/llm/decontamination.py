@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagelens.llm.stored import stored
+
 WINDOW_WORDS = 10
 #: Benchmark text that one automaton may hold. A larger benchmark is dealt into
 #: several automata, and the documents are read once for each.
@@ -147,15 +149,22 @@ def find_benchmark_passages(
     document's words inside any occurrence of a window, items holds the ids (as
     text, sorted) with an occurring window, spans the hit stretches as code
     point offsets of the original, end exclusive. Null and empty texts have no
-    words and no hits; items repeated in the benchmark count once.
+    words and no hits; items repeated in the benchmark count once. Rows that
+    repeat an id are judged each for itself.
     """
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     schema = _HITS.format(id=rows.schema["id"].dataType.simpleString())
-    scans = [rows.mapInArrow(_scanner(shared, window), schema) for shared in _shared_items(benchmark, automaton_bytes, item, item_text)]
-    found = reduce(DataFrame.unionByName, scans)
-    if len(scans) > 1:
+    parts = _shared_items(benchmark, automaton_bytes, item, item_text)
+    if len(parts) == 1:
+        found = rows.mapInArrow(_scanner(parts[0], window), schema)
+    else:
+        # What the automata find in a row is put together by the number it is stored with.
+        numbered = rows.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text").transform(stored)
+        schema = _HITS.format(id=numbered.schema["id"].dataType.simpleString())
+        found = reduce(DataFrame.unionByName, [numbered.mapInArrow(_scanner(shared, window), schema) for shared in parts])
         each = F.flatten(F.collect_list("spans")).alias("spans")
         found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("items")).alias("items"), each)
+        found = found.withColumn("id", F.col("id.id"))
 
     def add(kept: F.Column, x: F.Column) -> F.Column:
         more = F.greatest(x["last"] - F.greatest(x["first"], kept["end"]), F.lit(0))
