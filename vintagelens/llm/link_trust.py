@@ -21,12 +21,15 @@ from vintagelens.llm.stored import stored
 Rule = tuple[str, str, str]
 
 DAMPING = 0.85
-ROUNDS = 10
+#: Rank still moving when propagation stops, as a share of all trust and distrust.
+SETTLED = 0.01
 #: A host is blocked from this share of distrust in all that reached it.
 BLOCKED_FROM = 0.5
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINK = r"""(?i)<a\s[^>]{0,2000}?href\s{0,9}=\s{0,9}["']?[a-z][a-z0-9+.-]{0,20}://([^/?#"'\s>]+)"""
+#: Start of a link, and the host of an absolute address in what follows it, read once from its start.
+_LINK = r"(?i)<a(?=\s)"
+_LINK_HOST = r"""(?i)^[^>]*?\shref\s*+=\s*+["']?+(?:[a-z][a-z0-9+.-]*+:)?+//([^/?#"'\s>]++)"""
 
 
 def host_of(url: Column) -> Column:
@@ -50,8 +53,9 @@ def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 
 def host_links(pages: DataFrame) -> DataFrame:
     """Distinct links (source, target) between different hosts, from pages (host, html)."""
-    targets = F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))
-    links = pages.filter("host != ''").select(F.col("host").alias("source"), F.explode(F.array_distinct(targets)).alias("target"))
+    after = F.slice(F.split("html", _LINK), 2, 1 << 30)
+    targets = F.array_remove(F.array_distinct(F.transform(after, lambda x: F.regexp_extract(x, _LINK_HOST, 1))), "")
+    links = pages.filter("host != ''").select(F.col("host").alias("source"), F.explode(targets).alias("target"))
     links = links.select("source", F.translate("target", ascii_uppercase, ascii_lowercase).alias("target"))
     return links.filter("source != target").distinct()
 
@@ -63,8 +67,12 @@ def _flow(ranks: DataFrame, links: DataFrame, rank: str, start: str, end: str) -
     return links.join(parts, start).groupBy(F.col(end).alias("host")).agg(F.sum("part").alias(f"{rank}_in"))
 
 
-def propagate_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """Per host of seeds (host, trusted, distrusted) and links: host, trust, distrust."""
+def propagate_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
+    """Per host of seeds (host, trusted, distrusted) and links: host, trust, distrust.
+
+    Rounds go on until no more than a share of settled moves in one. What a
+    host without links would pass on is lost.
+    """
     hosts = links.select(F.col("source").alias("host")).union(links.select("target")).union(seeds.select("host")).distinct()
     seeded = hosts.join(seeds, "host", "left").fillna(0.0, ["trusted", "distrusted"])
     totals = seeded.agg(F.sum("trusted").alias("t"), F.sum("distrusted").alias("d")).first()
@@ -73,14 +81,16 @@ def propagate_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, da
     ranks = seeded.select("host", "trusted", "distrusted", F.col("trusted").alias("trust"), F.col("distrusted").alias("distrust"))
     if links.isEmpty():
         return ranks.select("host", "trust", "distrust")
-    for _ in range(rounds):
+    moving = 2.0
+    while moving > settled:
         trust = _flow(ranks, links, "trust", "source", "target")
         distrust = _flow(ranks, links, "distrust", "target", "source")
         moved = ranks.join(trust, "host", "left").join(distrust, "host", "left")
         kept = lambda seed, flow: (1 - damping) * F.col(seed) + damping * F.coalesce(F.col(flow), F.lit(0.0))
-        ranks = moved.select(
-            "host", "trusted", "distrusted", kept("trusted", "trust_in").alias("trust"), kept("distrusted", "distrust_in").alias("distrust")
-        ).transform(stored)
+        after = {"trust": kept("trusted", "trust_in"), "distrust": kept("distrusted", "distrust_in")}
+        change = sum(F.abs(new - F.col(old)) for old, new in after.items())
+        ranks = moved.select("host", "trusted", "distrusted", *(new.alias(old) for old, new in after.items()), change.alias("change")).transform(stored)
+        moving = ranks.agg(F.sum("change")).first()[0] or 0.0
     return ranks.select("host", "trust", "distrust")
 
 
