@@ -18,8 +18,8 @@ from vintagelens.llm.jaccard_join import near_duplicate_classes, one_document_pe
 from vintagelens.llm.language_id import documents_in_known_language, identify_languages, learn_languages
 from vintagelens.llm.secret_scan import find_secrets
 from vintagelens.llm.source_mixing import mix_sources, mixed_documents
-from vintagelens.llm.token_files import read_token_files, token_index, write_token_files
-from vintagelens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from vintagelens.llm.token_files import WordEncoder, read_token_files, token_index, write_token_files
+from vintagelens.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity, train_toxicity_model
 from vintagelens.session import scratch_path
 
 # The columns beside doc_id, text and source have names that operators use inside.
@@ -128,6 +128,39 @@ def test_token_files_give_back_every_id(spark, docs):
         start += len(ids)
 
 
+def test_words_by_themselves_get_the_ids_of_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up runs of pieces that change when they meet: special tokens, marks, odd white space, signs.
+    pieces = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "İ", "I\u0307", "e\u0301", "\u0301", "\u0338", "ß", "Σ", "É", "\u212a", "\u212b", "日本", "'S", "don't", "it's."]
+    pieces += ["a", "Hello", "x1", "½", "Ⅷ", "!", "...", '"', "-", "=", "<", ">", "|", " ", "  ", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "\u2028", "😀", "\x00"]
+    rng = np.random.default_rng(6)
+    texts = ["".join(rng.choice(pieces, size=int(n))) for n in rng.integers(0, 14, 20_000)]
+    ids, at = WordEncoder(tokenizer).encode(pa.array(texts), 2)
+    whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [text for k, text in enumerate(texts) if ids[at[k] : at[k + 1]].tolist() != [*whole[k].ids, 2]] == []
+
+
+def test_labels_outside_the_learning_fold_change_no_score(spark):
+    words = [f"tarenmordal{k}" for k in range(30)]
+    rows = [(k, " ".join([*words[k % 20 : k % 20 + 9], *(["grumbolt"] if k % 3 == 0 else [])]), int(k % 3 == 0)) for k in range(300)]
+    held = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    models = []
+    for flip in (False, True):
+        labels = [(k, 1 - y if flip and k % 5 == 0 else y) for k, _, y in rows]
+        models.append(learn_toxicity(held, spark.createDataFrame(labels, "doc_id long, toxic int"), F.col("doc_id") % 5 != 0))
+    assert models[0].landmarks and vars(models[0]).keys() == vars(models[1]).keys()
+    scores = [model.score(pa.array([text for _, text, _ in rows])) for model in models]
+    assert (scores[0] == scores[1]).all()
+
+
+def test_rows_that_repeat_an_id_are_judged_one_by_one(spark):
+    item = "which one of these small boats did first sail around the cape"
+    held = spark.createDataFrame([(1, item), (1, "two words"), (1, item), (None, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, "two words")], "item_id long, text string")
+    found = [sorted((r.n_hit, r["items"]) for r in find_benchmark_passages(held, items, automaton_bytes=size).collect()) for size in (1 << 20, 20)]
+    assert found[0] == found[1] == [(0, []), (2, ["8"]), (12, ["7"]), (12, ["7"])]
+
+
 def test_languages_are_told_apart_and_texts_without_letters_are_rejected(spark):
     words = {"en": "the of and that with this from which", "de": "der und die nicht ein auf sich für", "fr": "les des une dans pour qui avec être"}
     rng = np.random.default_rng(1)

@@ -6,7 +6,7 @@ import numpy as np
 
 from vintagelens.llm.components import connected_components
 from vintagelens.llm.labelled_pages import MARK, labelled_pages
-from vintagelens.llm.link_trust import judge_urls
+from vintagelens.llm.link_trust import host_links, judge_urls
 from vintagelens.llm.main_text import extract_main_text, train_block_field
 from vintagelens.llm.page_blocks import page_blocks
 from vintagelens.llm.vector_links import Centers, link_recall, link_vectors
@@ -50,6 +50,13 @@ def test_longest_rule_wins_and_trust_follows_links(spark):
     assert (found[4].host, found[4].path, found[5].host, found[7].path) == ("farm.org", "/q", "", "")
 
 
+def test_links_are_read_however_far_their_address_stands(spark):
+    far = "<a title='" + "x" * 5000 + "' \n HREF  =  'https://Far.org:80/x'>"
+    page = f"{far}<a href='/here'><A rel=x href=//near.org/y><abbr href='http://no.org'><a data-href='http://not.org' href=http://this.org><a <a " + "<a " * 20_000
+    rows = spark.createDataFrame([("home.org", page), ("", far), ("quiet.org", None)], "host string, html string")
+    assert {tuple(r) for r in host_links(rows).collect()} == {("home.org", name) for name in ("far.org:80", "near.org", "this.org")}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(500, k) for k in range(501, 560)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

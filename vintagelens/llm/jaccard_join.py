@@ -3,9 +3,10 @@
 An exact set-similarity join with grouped prefixes:
 
 * Documents with the same shingle set are one class; only classes are compared.
-* Shingles are ordered from rare to frequent. Two sets can be similar enough
-  only if they share a shingle among their first few, their prefixes. A shingle
-  that no other class holds cannot pair anything, so most classes drop out here.
+* Shingles are ordered from rare to frequent, by counters of a fixed size. Two
+  sets can be similar enough only if they share a shingle among their first few,
+  their prefixes, so only these travel. A shingle that no other prefix holds
+  cannot pair anything, and most classes drop out here.
 * Classes with the same prefix and size form one group. Groups that share a
   prefix shingle and are of similar size are paired, and their members verified
   on the whole sets.
@@ -21,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,13 @@ from vintagelens.llm.components import connected_components
 from vintagelens.llm.shingles import mix, runs, shingle_sets
 from vintagelens.llm.stored import stored
 
-#: Sets of up to SMALL shingles compare on all of them. Larger ones count and
-#: order only the quarter of all shingles with the lowest fingerprints, which
-#: is more than a prefix needs. Sets near the limit take part on both sides.
-SMALL = 256
-_LOW = np.uint64(1 << 62)
+#: Counters that estimate how many sets hold a shingle: more than this many
+#: different shingles share them. They decide which shingles are compared first,
+#: so they change the work and never the result. Two bytes each are broadcast.
+COUNTERS = 1 << 22
+#: Counters travel in slices, and shingles are counted in runs of about this many.
+SLICE = 1 << 16
+COUNTED = 1 << 21
 
 
 def _class_ids(sets: list[np.ndarray]) -> np.ndarray:
@@ -57,35 +61,86 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def _ordered_shingles(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # classes of this partition, so that copies count once here
-        for batch in batches:
-            for run in runs(batch):
-                nodes, facts, tokens = [], [], []
-                sets = shingle_sets(run.column("text"), n)
-                for node, held in zip(_class_ids(sets).tolist(), sets, strict=True):
-                    if not len(held) or node in seen:
-                        continue
+def _new_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Class and set of each document; copies within the partition count once."""
+    seen: set[int] = set()
+    for batch in batches:
+        for run in runs(batch):
+            sets = shingle_sets(run.column("text"), n)
+            for node, held in zip(_class_ids(sets).tolist(), sets, strict=True):
+                if len(held) and node not in seen:
                     seen.add(node)
-                    prefix = prefix_length(len(held), percent)
-                    if len(held) <= SMALL:
-                        tokens.append(mix(held))
-                        facts.append((node, len(held), prefix - len(held), 0))
-                    if 100 * len(held) >= percent * SMALL:
-                        low = int(np.searchsorted(held, _LOW))
-                        tokens.append(held[: max(prefix, low)])
-                        facts.append((node, len(held), prefix - low, 1))  # above 0: high ones fill up the prefix
-                if not facts:
-                    continue
-                counts = [len(t) for t in tokens]
-                nodes, sizes, rooms, kinds = (np.repeat(np.array(x, np.int64), counts) for x in zip(*facts, strict=True))
-                flat = np.concatenate(tokens)
-                late = (kinds == 1) & (flat >= _LOW)
-                columns = [flat.view(np.int64), nodes, sizes.astype(np.int32), rooms.astype(np.int32), (2 * kinds + late).astype(np.int8)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "n", "room", "kind"])
-
-    return shingles
+                    yield node, held
+
+
+def _counter(held: np.ndarray) -> np.ndarray:
+    return (held >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
+def _counts(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, waiting, size = np.zeros(COUNTERS, np.uint32), [], 0
+        for _, held in _new_sets(batches, n):
+            waiting.append(_counter(held))
+            size += len(held)
+            if size > COUNTED:
+                total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
+                waiting, size = [], 0
+        if waiting:
+            total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
+        for k, part in enumerate(total.reshape(-1, SLICE)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "counts": pa.array([part.tobytes()], pa.binary())})
+
+    return counts
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, number = np.zeros(SLICE, np.uint64), None
+    for batch in batches:
+        number = batch.column("slice")[:1]
+        for part in batch.column("counts"):
+            total += np.frombuffer(part.as_buffer(), np.uint32)
+    if number is not None:
+        counts = np.minimum(total, np.iinfo(np.uint16).max).astype(np.uint16).tobytes()
+        yield pa.RecordBatch.from_arrays([number, pa.array([counts], pa.binary())], ["slice", "counts"])
+
+
+def shingle_frequencies(rows: DataFrame, n: int) -> np.ndarray:
+    """About how many different sets hold the shingles of each counter."""
+    parts = rows.mapInArrow(_counts(n), "slice int, counts binary").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary")
+    total = np.zeros((COUNTERS // SLICE, SLICE), np.uint16)
+    for part in parts.collect():  # one row a slice, whatever the number of documents
+        total[part.slice] = np.frombuffer(part.counts, np.uint16)
+    return total.ravel()
+
+
+def _prefix_rows(n: int, percent: int, often: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low = np.uint64((1 << 48) - 1)
+        facts: list[tuple[int, int, int]] = []
+        tokens: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            nodes, sizes, counts = np.array(facts, np.int64).T
+            place = np.concatenate([np.arange(k) for k in counts.tolist()])
+            columns = [np.concatenate(tokens).view(np.int64), np.repeat(nodes, counts), np.repeat(sizes, counts).astype(np.int32), place.astype(np.int32)]
+            facts.clear()
+            tokens.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "n", "place"])
+
+        for node, held in _new_sets(batches, n):
+            # Rare shingles first; among equals the sorted fingerprints decide.
+            order = (often.value[_counter(held)].astype(np.uint64) << np.uint64(48)) | (held & low)
+            first = np.argsort(order, kind="stable")[: prefix_length(len(held), percent)]
+            tokens.append(held[first])
+            facts.append((node, len(held), len(first)))
+            if len(facts) >= 1000:
+                yield flush()
+        if facts:
+            yield flush()
+
+    return prefixes
 
 
 def _whole_sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -99,24 +154,12 @@ def _whole_sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def _prefixes(rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per class with a partner in sight: node, n, kind, prefix (its shared shingles), alone.
-
-    alone counts the shingles before the prefix that surely no other class holds.
-    A high fingerprint that no other class has sent may still be in its set.
-    """
-    tokens = rows.mapInArrow(_ordered_shingles(n, percent), "token long, node long, n int, room int, kind byte")
-    shared = tokens.groupBy("token").agg(F.count("*").alias("often"), F.min("node").alias("x"), F.max("node").alias("y"))
-    shared = shared.filter("x != y").select("token", "often")
-    # Order: low fingerprints from rare to frequent, then the others by fingerprint.
-    place = F.struct((F.col("kind") == 3).alias("late"), F.when(F.col("kind") == 3, 0).otherwise(F.col("often")).alias("often"), "token")
-    found = tokens.join(shared, "token").groupBy("node", "n", "room", F.floor(F.col("kind") / 2).alias("kind"))
-    found = found.agg(F.array_sort(F.collect_set(place)).alias("places"))
-    # Shingles of this class alone come first and take up part of the prefix.
-    left = F.greatest(F.least("room", F.lit(0)) + F.size("places"), F.lit(0))
-    found = found.withColumn("places", F.slice("places", F.lit(1), left))
-    low = F.size(F.filter("places", lambda x: ~x["late"]))
-    alone = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - F.greatest("room", F.lit(0)) - low
-    return found.select("node", "n", "kind", F.col("places.token").alias("prefix"), alone.alias("alone")).filter("size(prefix) > 0")
+    """Per class with a partner in sight: node, n, prefix (its shared shingles and their places)."""
+    often = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(rows, n))
+    tokens = rows.mapInArrow(_prefix_rows(n, percent, often), "token long, node long, n int, place int").transform(stored)
+    shared = tokens.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).filter("x != y").select("token")
+    found = tokens.join(shared, "token").groupBy("node", "n")
+    return found.agg(F.array_sort(F.collect_set(F.struct("place", "token"))).alias("prefix"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -134,13 +177,12 @@ def _pairs(a: F.Column, b: F.Column) -> list[F.Column]:
 
 def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that join all that are similar enough."""
-    key = ["n", "kind", "prefix"]
+    key = ["n", "prefix"]
     prefixes = _prefixes(rows, n, percent).transform(stored)
-    groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp"), F.min("alone").alias("alone")).transform(stored)
-    members = prefixes.join(groups, key).select("grp", "kind", "node", "n").transform(stored)
-    # Up to so many shingles a set has from this one on; those of its class alone come before its prefix.
-    lists = groups.select("grp", "kind", "n", "alone", F.posexplode("prefix").alias("place", "token"))
-    lists = lists.withColumn("after", F.col("n") - F.col("alone") - F.col("place")).drop("alone", "place")
+    groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp")).transform(stored)
+    members = prefixes.join(groups, key).select("grp", "node", "n").transform(stored)
+    # So many shingles a set has from this one on.
+    lists = groups.select("grp", "n", F.inline("prefix")).withColumn("after", F.col("n") - F.col("place")).drop("place")
 
     needed = members.select("node").distinct().join(classes, "node").select("node", F.col("first").alias("id"))
     sets = rows.join(needed, "id").mapInArrow(_whole_sets(n), "node long, held array<long>").dropDuplicates(["node"]).transform(stored)
@@ -148,28 +190,28 @@ def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     # Sizes within one step are similar enough; each list and step has one leader, drawn by hashing.
     step = F.floor(F.log(F.col("n").cast("double")) / -F.log(F.lit(percent / 100)))
     lists = lists.withColumn("step", step)
-    leaders = lists.groupBy("token", "step").agg(F.min(F.struct(F.xxhash64("grp", "token").alias("rank"), "grp"))["grp"].alias("leader"))
+    leaders = lists.groupBy("token", "step").agg(F.min(F.struct(F.xxhash64("grp").alias("rank"), "grp"))["grp"].alias("leader"))
     first = lists.join(leaders, ["token", "step"]).filter("grp != leader").select(*_pairs(F.col("grp"), F.col("leader")))
     first = first.union(members.filter("node != grp").select(*_pairs(F.col("node"), F.col("grp")))).distinct().transform(stored)
     links = _similar(first, sets, percent).transform(stored)
 
     known = connected_components(links)
     members = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).transform(stored)
-    spread = members.groupBy("grp", "kind").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    lists = lists.join(spread, ["grp", "kind"])
+    spread = members.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    lists = lists.join(spread, "grp")
     mixed = lists.groupBy("token").agg(F.min("low").alias("x"), F.max("high").alias("y")).filter("x != y").select("token")
-    lists = lists.join(mixed, "token").select("token", "grp", "kind", "n", "after", "low", "high")
-    other = lists.select("token", *[F.col(c).alias(f"{c}_2") for c in ("grp", "kind", "n", "after", "low", "high")])
+    lists = lists.join(mixed, "token").select("token", "grp", "n", "after", "low", "high")
+    other = lists.select("token", *[F.col(c).alias(f"{c}_2") for c in ("grp", "n", "after", "low", "high")])
     # From their first common shingle on, both sets must have enough left to be similar.
     # Different sets of one size differ in a shingle.
     common = F.least("after", "after_2", F.col("n") - (F.col("n") == F.col("n_2")).cast("int"))
     near = (F.col("grp") < F.col("grp_2")) & ((100 + percent) * common >= percent * (F.col("n") + F.col("n_2")))
     apart = F.least("low", "low_2") != F.greatest("high", "high_2")
-    group_pairs = lists.join(other, "token").filter(near & apart).select("grp", "kind", "grp_2", "kind_2").distinct()
-    within = spread.filter("low != high").select("grp", "kind", F.col("grp").alias("grp_2"), F.col("kind").alias("kind_2"))
-    one = members.select("grp", "kind", F.col("node").alias("p"), F.col("component").alias("in_p"))
-    two = members.select(F.col("grp").alias("grp_2"), F.col("kind").alias("kind_2"), F.col("node").alias("q"), F.col("component").alias("in_q"))
-    rest = group_pairs.union(within).join(one, ["grp", "kind"]).join(two, ["grp_2", "kind_2"]).filter("in_p != in_q")
+    group_pairs = lists.join(other, "token").filter(near & apart).select("grp", "grp_2").distinct()
+    within = spread.filter("low != high").select("grp", F.col("grp").alias("grp_2"))
+    one = members.select("grp", F.col("node").alias("p"), F.col("component").alias("in_p"))
+    two = members.select(F.col("grp").alias("grp_2"), F.col("node").alias("q"), F.col("component").alias("in_q"))
+    rest = group_pairs.union(within).join(one, "grp").join(two, "grp_2").filter("in_p != in_q")
     rest = rest.select(*_pairs(F.col("p"), F.col("q"))).distinct().join(first, ["a", "b"], "left_anti")
     return links.union(_similar(rest, sets, percent))
 
