@@ -182,17 +182,18 @@ def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp")).transform(stored)
     members = prefixes.join(groups, key).select("grp", "node", "n").transform(stored)
     # So many shingles a set has from this one on.
-    lists = groups.select("grp", "n", F.inline("prefix")).withColumn("after", F.col("n") - F.col("place")).drop("place")
+    lists = groups.select("grp", "n", F.inline("prefix")).withColumn("after", F.col("n") - F.col("place"))
 
     needed = members.select("node").distinct().join(classes, "node").select("node", F.col("first").alias("id"))
     sets = rows.join(needed, "id").mapInArrow(_whole_sets(n), "node long, held array<long>").dropDuplicates(["node"]).transform(stored)
 
-    # Sizes within one step are similar enough; each list and step has one leader, drawn by hashing.
+    # Sizes within one step are similar enough; each list and step has one leader: the set with the
+    # fewest shingles before this one. Of many edited copies that is the least edited, which most resemble.
     step = F.floor(F.log(F.col("n").cast("double")) / -F.log(F.lit(percent / 100)))
     lists = lists.withColumn("step", step)
-    leaders = lists.groupBy("token", "step").agg(F.min(F.struct(F.xxhash64("grp").alias("rank"), "grp"))["grp"].alias("leader"))
-    first = lists.join(leaders, ["token", "step"]).filter("grp != leader").select(*_pairs(F.col("grp"), F.col("leader")))
-    first = first.union(members.filter("node != grp").select(*_pairs(F.col("node"), F.col("grp")))).distinct().transform(stored)
+    leaders = lists.groupBy("token", "step").agg(F.min(F.struct("place", F.xxhash64("grp").alias("rank"), "grp"))["grp"].alias("leader"))
+    led = lists.join(leaders, ["token", "step"]).select("grp", "leader").union(groups.select("grp", F.col("grp").alias("leader"))).distinct()
+    first = led.join(members, "grp").filter("node != leader").select(*_pairs(F.col("node"), F.col("leader"))).distinct().transform(stored)
     links = _similar(first, sets, percent).transform(stored)
 
     known = connected_components(links)
