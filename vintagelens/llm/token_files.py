@@ -35,7 +35,7 @@ ORC_OPTIONS = {
 #: Words that are encoded as one text, and such texts at a time: encodings take much memory.
 JOINED_WORDS = 500
 JOINED_TEXTS = 20
-STORED = "doc_id long, shard int, n_tokens long, ids array<int>"
+STORED = "doc_id long, shard int, copies int, n_tokens long, ids array<int>"
 
 #: Signs that end a word, with the letter before them and the white space after. Those
 #: of contractions and of special tokens are left out: they can be part of a longer unit.
@@ -120,42 +120,69 @@ def _encoding(path: str, model: object, end_id: int) -> Callable[[Iterator[pa.Re
             for run in runs(batch, run_bytes=RUN_BYTES):
                 ids, at = _encoders[path].encode(run.column("text"), end_id)
                 held = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([run.column("doc_id"), pa.array(np.diff(at), pa.int64()), held], ["doc_id", "n_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays([run.column("doc_id"), run.column("copies"), pa.array(np.diff(at), pa.int64()), held], ["doc_id", "copies", "n_tokens", "ids"])
 
     return encode
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, id: str = "doc_id", text: str = "text") -> None:
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of equal rows, with their number."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        same = [pc.equal(batch.column(c)[1:], batch.column(c)[:-1]).fill_null(False) for c in ("doc_id", "text")]
+        starts = np.flatnonzero(np.concatenate(([True], ~pc.and_(*same).to_numpy(zero_copy_only=False))))
+        copies = np.diff(np.append(starts, batch.num_rows)).astype(np.int32)
+        kept = batch.take(pa.array(starts))
+        yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("text"), pa.array(copies)], ["doc_id", "text", "copies"])
+
+
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, id: str = "doc_id", text: str = "text", repeated: bool = False
+) -> None:
     """Encode every document and write its ids to a new folder of ORC files.
 
     Files follow one another in ascending order of id, and so do the rows in
     each. Null and empty texts have the end id only; a null id comes first;
     repeated ids are kept, one row each. tokenizer is a tokenizer.json file of
     a tokenizer that lower-cases, drops white space and marks ends of words.
+
+    With repeated, equal rows that follow one another are encoded and stored once,
+    with their number; readers repeat them. Other copies stay rows of their own.
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = rows.mapInArrow(_merge_copies, "doc_id long, text string, copies int") if repeated else rows.withColumn("copies", F.lit(1))
     encoded = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        _encoding(tokenizer, model, end_id), "doc_id long, n_tokens long, ids array<int>"
+        _encoding(tokenizer, model, end_id), "doc_id long, copies int, n_tokens long, ids array<int>"
     )
-    writer = encoded.select("doc_id", F.spark_partition_id().alias("shard"), "n_tokens", "ids").write
+    writer = encoded.select("doc_id", F.spark_partition_id().alias("shard"), "copies", "n_tokens", "ids").write
     writer.options(**ORC_OPTIONS).orc(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows: doc_id, shard, n_tokens, ids. Filters on doc_id skip stripes."""
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED).orc(path)
 
 
+def _repeat(rows: DataFrame) -> DataFrame:
+    """Each row as often as its number of copies says."""
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copy", "copies")
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """The stored documents: doc_id, shard, n_tokens, ids. Filters on doc_id skip stripes."""
+    return _repeat(_stored_rows(spark, path))
+
+
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("ids")
         at, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
         sums = [zlib.crc32(flat[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("shard"), pa.array(np.diff(at), pa.int64()), pa.array(sums, pa.int64())],
-            ["doc_id", "shard", "n_tokens", "ids_crc32"],
+            [batch.column("doc_id"), batch.column("shard"), batch.column("copies"), pa.array(np.diff(at), pa.int64()), pa.array(sums, pa.int64())],
+            ["doc_id", "shard", "copies", "n_tokens", "ids_crc32"],
         )
 
 
@@ -165,8 +192,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     start counts the ids of all documents before it; ids_crc32 is the checksum
     of its ids as little-endian unsigned 32-bit integers.
     """
-    found = read_token_files(spark, path).mapInArrow(_checksums, "doc_id long, shard int, n_tokens long, ids_crc32 long")
-    shards = read_token_files(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("held"))
+    rows = _stored_rows(spark, path)
+    found = _repeat(rows.mapInArrow(_checksums, "doc_id long, shard int, copies int, n_tokens long, ids_crc32 long"))
+    shards = rows.groupBy("shard").agg(F.sum(F.col("n_tokens") * F.col("copies")).alias("held"))
     earlier = Window.partitionBy(F.lit(0)).orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
     shards = shards.select("shard", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
     inside = Window.partitionBy("shard").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
