@@ -128,6 +128,18 @@ def test_token_files_give_back_every_id(spark, docs):
         start += len(ids)
 
 
+def test_repeated_documents_are_stored_once_and_read_as_often(spark):
+    rows = [(1, "one two")] * 3 + [(2, None)] * 2 + [(1, "other")] + [(None, "x")] * 2 + [(5, "five")]
+    held = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    file, found = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), []
+    for repeated in (False, True):
+        path = scratch_path(spark, "test-copies")
+        write_token_files(held, path, file, repeated=repeated)
+        found.append((sorted(map(str, read_token_files(spark, path).drop("shard").collect())), sorted(map(str, token_index(spark, path).collect()))))
+        assert spark.read.orc(path).count() == (6 if repeated else 9)
+    assert found[0] == found[1]
+
+
 def test_words_by_themselves_get_the_ids_of_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # Made-up runs of pieces that change when they meet: special tokens, marks, odd white space, signs.

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelens.llm.shingles import runs
+from vintagelens.llm.stored import stored
 
 ORDER = 3
 DECAY = 0.6
@@ -276,14 +277,18 @@ def train_toxicity_model(rows: list[tuple[str, int]], toxic_share: float | None
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Train on a bounded sample of the labelled documents that learn selects."""
-    known = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), learn.alias("learn")).filter("learn and text is not null")
-    marked = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
-    known = known.select("id", "text").join(marked, "id").filter(F.length("text") <= TRAINING_CHARS)
+    """Train on a bounded sample of the labelled documents that learn selects.
+
+    learn is a condition on rows of labels; others influence nothing. The sample
+    is drawn from labels before any text is looked up, so texts are not shuffled.
+    """
+    marked = labels.filter(learn).select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
     counts = {r.label: r["count"] for r in marked.groupBy("label").count().collect()}
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     chance = F.when(F.col("label") == 1, DOCS_PER_LABEL / counts.get(1, 1)).otherwise(DOCS_PER_LABEL / counts.get(0, 1))
-    rows = known.filter(draw < chance).collect()
+    sample = marked.filter(draw < chance).transform(stored)
+    known = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).filter(F.length("text") <= TRAINING_CHARS)
+    rows = known.join(sample, "id").collect()
     rows.sort(key=lambda r: (str(r.id), r.text, r.label))
     return train_toxicity_model([(r.text, r.label) for r in rows], counts.get(1, 0) / max(1, sum(counts.values())))
 
