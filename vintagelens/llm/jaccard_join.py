@@ -36,6 +36,8 @@ from vintagelens.llm.stored import stored
 COUNTERS = 1 << 22
 #: Counters travel in slices, and shingles are counted in runs of about this many.
 SLICE = 1 << 16
+#: Bits that mark the classes whose whole sets are needed.
+MARKS = 1 << 23
 COUNTED = 1 << 21
 
 
@@ -90,7 +92,8 @@ def _counts(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
         for k, part in enumerate(total.reshape(-1, SLICE)):
             if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "counts": pa.array([part.tobytes()], pa.binary())})
+                short = np.minimum(part, np.iinfo(np.uint16).max).astype(np.uint16).tobytes()
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "counts": pa.array([short], pa.binary())})
 
     return counts
 
@@ -100,7 +103,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         number = batch.column("slice")[:1]
         for part in batch.column("counts"):
-            total += np.frombuffer(part.as_buffer(), np.uint32)
+            total += np.frombuffer(part.as_buffer(), np.uint16)
     if number is not None:
         counts = np.minimum(total, np.iinfo(np.uint16).max).astype(np.uint16).tobytes()
         yield pa.RecordBatch.from_arrays([number, pa.array([counts], pa.binary())], ["slice", "counts"])
@@ -143,16 +146,31 @@ def _prefix_rows(n: int, percent: int, often: Broadcast) -> Callable[[Iterator[p
     return prefixes
 
 
-def _whole_sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _whole_sets(n: int, wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(batch):
-                sets = [s.view(np.int64) for s in shingle_sets(run.column("text"), n)]
-                yield pa.RecordBatch.from_arrays([run.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "held"])
+        for node, held in _new_sets(batches, n):
+            if wanted.value[node % MARKS >> 3] >> (node % 8) & 1:
+                yield pa.RecordBatch.from_pydict({"node": pa.array([node]), "held": pa.array([held.view(np.int64)], pa.list_(pa.int64()))})
 
     return whole
 
 
+def _sets_of(rows: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+    """The whole sets (node, held) of the given classes, read from their texts.
+
+    A bitmap of a fixed size tells tasks which sets may be asked for, so that
+    neither texts nor other sets travel; the join drops those let through by chance.
+    """
+    mark = F.pmod("node", F.lit(MARKS)) + 1
+    marks = nodes.groupBy(F.bitmap_bucket_number(mark).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    wanted = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+    for part in marks.collect():  # at most MARKS bits in all
+        wanted[part.part - 1] = np.frombuffer(part.bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(wanted.ravel())
+    sets = rows.mapInArrow(_whole_sets(n, shared), "node long, held array<long>")
+    return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
 def _prefixes(rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Per class with a partner in sight: node, n, prefix (its shared shingles and their places)."""
     often = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(rows, n))
@@ -162,8 +180,10 @@ def _prefixes(rows: DataFrame, n: int, percent: int) -> DataFrame:
     return found.agg(F.array_sort(F.collect_set(F.struct("place", "token"))).alias("prefix"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().transform(stored)
+    sets = _sets_of(rows, nodes, n).transform(stored)
     one = sets.select(F.col("node").alias("a"), F.col("held").alias("of_a"))
     two = sets.select(F.col("node").alias("b"), F.col("held").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -175,7 +195,7 @@ def _pairs(a: F.Column, b: F.Column) -> list[F.Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
+def _class_links(rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that join all that are similar enough."""
     key = ["n", "prefix"]
     prefixes = _prefixes(rows, n, percent).transform(stored)
@@ -184,9 +204,6 @@ def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     # So many shingles a set has from this one on.
     lists = groups.select("grp", "n", F.inline("prefix")).withColumn("after", F.col("n") - F.col("place"))
 
-    needed = members.select("node").distinct().join(classes, "node").select("node", F.col("first").alias("id"))
-    sets = rows.join(needed, "id").mapInArrow(_whole_sets(n), "node long, held array<long>").dropDuplicates(["node"]).transform(stored)
-
     # Sizes within one step are similar enough; each list and step has one leader: the set with the
     # fewest shingles before this one. Of many edited copies that is the least edited, which most resemble.
     step = F.floor(F.log(F.col("n").cast("double")) / -F.log(F.lit(percent / 100)))
@@ -194,7 +211,7 @@ def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     leaders = lists.groupBy("token", "step").agg(F.min(F.struct("place", F.xxhash64("grp").alias("rank"), "grp"))["grp"].alias("leader"))
     led = lists.join(leaders, ["token", "step"]).select("grp", "leader").union(groups.select("grp", F.col("grp").alias("leader"))).distinct()
     first = led.join(members, "grp").filter("node != leader").select(*_pairs(F.col("node"), F.col("leader"))).distinct().transform(stored)
-    links = _similar(first, sets, percent).transform(stored)
+    links = _similar(first, rows, n, percent).transform(stored)
 
     known = connected_components(links)
     members = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).transform(stored)
@@ -213,8 +230,8 @@ def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> D
     one = members.select("grp", F.col("node").alias("p"), F.col("component").alias("in_p"))
     two = members.select(F.col("grp").alias("grp_2"), F.col("node").alias("q"), F.col("component").alias("in_q"))
     rest = group_pairs.union(within).join(one, "grp").join(two, "grp_2").filter("in_p != in_q")
-    rest = rest.select(*_pairs(F.col("p"), F.col("q"))).distinct().join(first, ["a", "b"], "left_anti")
-    return links.union(_similar(rest, sets, percent))
+    rest = rest.select(*_pairs(F.col("p"), F.col("q"))).distinct().join(first, ["a", "b"], "left_anti").transform(stored)
+    return links.union(_similar(rest, rows, n, percent))
 
 
 def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,7 +249,7 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, id: s
     kind = rows.schema["id"].dataType.simpleString()
     sized = rows.mapInArrow(_sizes(n), f"id {kind}, n long, node long").transform(stored)
     classes = sized.filter("n > 0").groupBy("node").agg(F.min("id").alias("first")).transform(stored)
-    joined = connected_components(_class_links(rows, classes, n, percent)).transform(stored)
+    joined = connected_components(_class_links(rows, n, percent)).transform(stored)
     firsts = classes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
     firsts = firsts.join(smallest, "component").select("node", "component_id")
