@@ -208,8 +208,13 @@ def _class_links(rows: DataFrame, n: int, percent: int) -> DataFrame:
     # fewest shingles before this one. Of many edited copies that is the least edited, which most resemble.
     step = F.floor(F.log(F.col("n").cast("double")) / -F.log(F.lit(percent / 100)))
     lists = lists.withColumn("step", step)
-    leaders = lists.groupBy("token", "step").agg(F.min(F.struct("place", F.xxhash64("grp").alias("rank"), "grp"))["grp"].alias("leader"))
-    led = lists.join(leaders, ["token", "step"]).select("grp", "leader").union(groups.select("grp", F.col("grp").alias("leader"))).distinct()
+    leaders = lists.groupBy("token", "step").agg(F.min(F.struct("place", F.xxhash64("grp").alias("rank"), "grp", "n")).alias("leader"))
+    led = lists.join(leaders, ["token", "step"]).groupBy("grp", "n", F.col("leader.grp").alias("leader"), F.col("leader.n").alias("m")).agg(F.count("*").alias("common"))
+    # Similar sets share so many shingles of their prefixes. A leader that leads few of these lists
+    # is left for later: pairs that are not compared here are if nothing else joins them.
+    rest_of = lambda n: F.ceil(percent * n / 100) - 1
+    shared = percent * (F.col("n") + F.col("m")) / (100 + percent) - F.greatest(rest_of(F.col("n")), rest_of(F.col("m")))
+    led = led.filter(4 * F.col("common") >= shared).select("grp", "leader").union(groups.select("grp", F.col("grp").alias("leader"))).distinct()
     first = led.join(members, "grp").filter("node != leader").select(*_pairs(F.col("node"), F.col("leader"))).distinct().transform(stored)
     links = _similar(first, rows, n, percent).transform(stored)
 
