@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from vintagelens.llm.components import connected_components
 from vintagelens.llm.labelled_pages import MARK, labelled_pages
 from vintagelens.llm.link_trust import host_links, judge_urls
 from vintagelens.llm.main_text import extract_main_text, train_block_field
 from vintagelens.llm.page_blocks import page_blocks
-from vintagelens.llm.vector_links import Centers, link_recall, link_vectors
+from vintagelens.llm.vector_links import Centers, link_recall, link_vectors, pruned_neighbours, range_search
 
 
 def test_held_out_pages_get_their_labels():
@@ -96,3 +97,57 @@ def test_centres_in_groups_are_found_as_if_all_were_compared():
     points, vectors = rng.normal(size=(3000, 16)), rng.normal(size=(500, 16))
     exact, grouped = Centers(points).nearest(vectors), Centers(points, most=100).nearest(vectors)
     assert np.mean([len(set(a) & set(b)) for a, b in zip(exact.tolist(), grouped.tolist(), strict=True)]) > 2.9
+
+
+def dense_groups(seed: int, size: int) -> np.ndarray:
+    """Two dense groups with at most three links between them, and lone points."""
+    for apart in np.arange(0.05, 0.5, 0.005):
+        rng = np.random.default_rng(seed)
+        middle, aside = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+        groups = [middle + step * aside + 0.015 * rng.normal(size=(size, 64)) for step in (0, apart)]
+        points = np.concatenate((*groups, rng.normal(size=(500, 64)))).astype(np.float32).astype(float)
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        if (points[:size] @ points[size : 2 * size].T >= 0.98).sum() <= 3:
+            break
+    return points
+
+
+def smallest_reached(n: int, links: list[tuple[int, int]]) -> list[int]:
+    near: list[list[int]] = [[] for _ in range(n)]
+    for a, b in links:
+        near[a].append(b)
+        near[b].append(a)
+    place = [-1] * n
+    for k in range(n):
+        ahead = [k] if place[k] < 0 else []
+        while ahead:
+            at = ahead.pop()
+            if place[at] < 0:
+                place[at] = k
+                ahead += near[at]
+    return place
+
+
+@pytest.mark.parametrize("size", [60, 300])
+def test_dense_groups_with_few_links_between_them_are_joined(size):
+    for seed in range(5):
+        points = dense_groups(seed, size)
+        true = np.argwhere(points @ points.T >= 0.98).tolist()
+        found = range_search(points, pruned_neighbours(points), 0.98)
+        assert smallest_reached(len(points), found) == smallest_reached(len(points), true)
+
+
+def test_vectors_of_dense_groups_get_their_component(spark):
+    points = dense_groups(1, 200)
+    rows = [(k, p, 0) for k, p in enumerate(points.tolist())]
+    linked = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).cache()
+    close = points @ points.T >= 0.98
+    found = {r.vec_id: (r.n_links, r.component_id) for r in linked.collect()}
+    places = smallest_reached(len(points), np.argwhere(close).tolist())
+    assert found == {k: (int(close[k].sum()) - 1, places[k]) for k in range(len(points))}
+
+
+def test_a_table_without_vectors_and_names_that_clash(spark):
+    held = spark.createDataFrame([(1, [1.0, 0.0], 3, 5, 6), (1, [1.0, 0.0], 3, 7, 8), (2, [1.0, 0.01], 3, 9, 9)], "vec_id long, embedding array<float>, label int, node int, component int")
+    assert sorted(map(tuple, link_vectors(held).collect())) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
+    assert link_vectors(held.limit(0)).count() == 0

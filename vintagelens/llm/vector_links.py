@@ -32,9 +32,12 @@ GROUPS_SEEN = 32
 #: Neighbours that a vector keeps, chosen among so many closest ones; how much
 #: closer a way round may be before a neighbour is dropped.
 NEIGHBOURS = 24
+#: Further neighbours drawn from all over, which pruning leaves alone: they lead
+#: from one dense group to another.
+FAR = 8
 CLOSEST = 32
 SLACK = 1.2
-#: Candidates that a search keeps in sight.
+#: Candidates that a search keeps in sight, besides all hits.
 BEAM = 24
 #: Vectors of a component that are compared in one step.
 BLOCK = 1000
@@ -55,9 +58,9 @@ def usable(vector: Column) -> Column:
 def pruned_neighbours(points: np.ndarray) -> list[np.ndarray]:
     """Per point the numbers of its neighbours after robust pruning.
 
-    Candidates are the closest points and as many drawn from all over, so that
-    a dense group keeps ways out; lists are then pruned once more with the
-    points that point back, which gives it ways in.
+    Candidates are the closest points and as many drawn from all over; lists
+    are then pruned once more with the points that point back. A few of the drawn
+    points stay in any case, so that a dense group keeps ways out.
     """
     near = points @ points.T
     np.fill_diagonal(near, -2)
@@ -86,7 +89,8 @@ def pruned_neighbours(points: np.ndarray) -> list[np.ndarray]:
         for to in row.tolist():
             back[to].append(k)
     joined = [np.union1d(row, np.array(more[: 8 * CLOSEST], int)) for row, more in zip(lists, back, strict=True)]
-    return [row if len(row) <= NEIGHBOURS else prune(k, row) for k, row in enumerate(joined)]
+    joined = [row if len(row) <= NEIGHBOURS else prune(k, row) for k, row in enumerate(joined)]
+    return [np.union1d(row, far[far != k]) for k, (row, far) in enumerate(zip(joined, drawn[:, :FAR], strict=True))]
 
 
 def _build(table: pa.Table) -> pa.Table:
@@ -98,9 +102,11 @@ def _build(table: pa.Table) -> pa.Table:
 def range_search(points: np.ndarray, lists: list[np.ndarray], least: float) -> list[tuple[int, int]]:
     """Pairs of points with a cosine of at least least, found by walking the graph.
 
-    All points are searched for side by side from the medoid. Each search
-    expands the best candidate in sight until none is left, and beyond that all
-    hits within range. A hit already joined to its query is not reported again.
+    All points are searched for side by side, from the medoid and from their own
+    neighbours. Each search expands the best candidate in sight until none is
+    left. Where hits fill the sight, the search goes on with all of them and with
+    the best candidates out of range. A hit already joined to its query is not
+    reported again.
     """
     n, width = len(points), max(1, *(len(x) for x in lists))
     links = np.full((n, width), -1)
@@ -113,6 +119,9 @@ def range_search(points: np.ndarray, lists: list[np.ndarray], least: float) -> l
     value = np.full((n, BEAM), -2.0)
     done = np.ones((n, BEAM), bool)
     sight[:, 0], value[:, 0], done[:, 0] = start, points @ points[start], False
+    own = np.flatnonzero(np.arange(n) != start)
+    seen[own, own] = True
+    sight[own, 1], value[own, 1], done[own, 1] = own, 1, False
     pairs: list[np.ndarray] = []
     active = np.arange(n)
     while len(active):
@@ -133,9 +142,28 @@ def range_search(points: np.ndarray, lists: list[np.ndarray], least: float) -> l
         sight[active], done[active] = pick(sight[active], reached), pick(done[active], ~fresh)
         value[active] = np.take_along_axis(merged, order, axis=1)
         active = active[~done[active].all(axis=1)]
-    found = np.concatenate(pairs) if pairs else np.zeros((0, 2), int)
-    found = found[found[:, 0] != found[:, 1]]
-    return _spanning(n, found)
+    pairs += [_expanded(points, links, seen[k], k, least) for k in np.flatnonzero(value[:, -1] >= least).tolist()]
+    pairs.append(np.stack((np.arange(n), np.full(n, start)), axis=1)[points @ points[start] >= least])
+    found = np.concatenate(pairs)
+    return _spanning(n, found[found[:, 0] != found[:, 1]])
+
+
+def _expanded(points: np.ndarray, links: np.ndarray, seen: np.ndarray, query: int, least: float) -> np.ndarray:
+    """All hits of a query, from what it has seen: expands every hit and the best others."""
+    value = np.full(len(points), -2.0)
+    fresh, ahead = np.flatnonzero(seen), np.zeros(len(points), bool)
+    while len(fresh):
+        value[fresh] = points[fresh] @ points[query]
+        ahead[fresh] = True
+        others = np.where(value < least, value, -2)
+        bound = max(np.partition(others, -BEAM)[-BEAM], -1.5) if len(others) > BEAM else -1.5
+        now = np.flatnonzero(ahead & (value >= bound))
+        ahead[now] = False
+        reached = np.zeros(len(points) + 1, bool)
+        reached[links[now]] = True  # the last place takes the -1 of short lists
+        fresh = np.flatnonzero(reached[:-1] & (value == -2))
+    hits = np.flatnonzero(value >= least)
+    return np.stack((np.full(len(hits), query), hits), axis=1)
 
 
 def _spanning(n: int, pairs: np.ndarray) -> list[tuple[int, int]]:
