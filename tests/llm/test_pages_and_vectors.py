@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -39,6 +41,17 @@ def test_main_text_has_the_article_only(spark):
     assert (texts[2], texts[3], texts[4]) == ("", "", "")
 
 
+def test_long_pages_of_open_tags_are_read_in_one_pass():
+    for unit in ("<div>", "<a ", "<ul><li>", "<script", "</b", "<div></p>"):
+        start = time.process_time()
+        page_blocks(unit * (400_000 // len(unit)))
+        assert time.process_time() - start < 10  # a search through all open elements takes minutes
+    texts = lambda page: [b.text for b in page_blocks(page)]
+    assert texts("<ul><li>a<ol><li>b<li>c</ol>d<li>e</ul>f") == ["a", "b", "c", "d", "e", "f"]
+    assert texts("<p>a</p>b <c <!-- d") == ["a", "b <c"]
+    assert texts("<p>a</p><!-- b > c") == texts("<p>a<script>b > c") == ["a"]
+
+
 def test_longest_rule_wins_and_trust_follows_links(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/x"), ("block", "net", "/")]
     rows = [

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from dataclasses import dataclass
 
 #: Elements whose content is not text of the page.
@@ -20,8 +22,10 @@ CLOSES = {
 }
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title|textarea|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""",
+    r"""<!--.*?(?:-->|(?P<comment>\Z))"""
+    r"""|<(?P<raw>script|style|noscript|template|svg|iframe|title|textarea|select)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|(?P<open>\Z))"""
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<has>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>"""
+    r"""|<(?P<end_>/?)(?P<name_>[a-zA-Z][^\s/>]*+)(?P<has_>[^>]*+)>""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -48,6 +52,7 @@ def page_blocks(page: str | None) -> list[Block]:
     if not page:
         return blocks
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # by name, where its open elements are in the stack
     pieces: list[str] = []
     linked, hidden, link_from = 0, 0, -1
 
@@ -64,17 +69,20 @@ def page_blocks(page: str | None) -> list[Block]:
     def close(depth: int) -> None:
         nonlocal hidden
         while len(stack) > depth:
-            hidden -= stack.pop()[0] in HIDDEN
+            name = stack.pop()[0]
+            depths[name].pop()
+            hidden -= name in HIDDEN
 
-    at = 0
-    for m in _TAG.finditer(page):
+    # No tag ends after the last ">", so tags are looked for up to there only.
+    at, last = 0, page.rfind(">") + 1
+    for m in _TAG.finditer(page, 0, last):
         if m.start() > at and not hidden:
             pieces.append(page[at : m.start()])
-        at = m.end()
-        name = (m[3] or m[6] or "").lower()
+        at = m.end() if m["comment"] is None and m["open"] is None else len(page)
+        name = (m["name"] or m["name_"] or "").lower()
         if not name:
             continue
-        ends = m[2] or m[5]
+        ends = m["end"] or m["end_"]
         if name in INLINE:
             if name == "a":
                 if link_from >= 0:
@@ -85,31 +93,29 @@ def page_blocks(page: str | None) -> list[Block]:
             continue
         flush()
         if ends:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
-            if depth:
-                close(depth)
+            if depths[name]:
+                close(depths[name][-1])
             link_from = -1
             continue
         if name in VOID:
             continue
-        inner = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == "p"), 0)
-        if inner:  # a paragraph ends where the next block starts
-            close(inner)
+        if depths["p"]:  # a paragraph ends where the next block starts
+            close(depths["p"][-1])
         if name in CLOSES:
             closed, bounds = CLOSES[name]
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] in bounds:
-                    break
-                if stack[k][0] in closed:
-                    close(k)
-        attributes = m[4] or m[7] or ""
+            bound = max((depths[b][-1] for b in bounds if depths[b]), default=0)
+            inside = [depths[c][bisect_right(depths[c], bound)] for c in closed if depths[c] and depths[c][-1] > bound]
+            if inside:
+                close(min(inside))
+        attributes = m["has"] or m["has_"] or ""
         words = {name}
         if "=" in attributes:
             for found in _NAMES.finditer(attributes):
                 words.update(f".{w}" for w in _PARTS.findall((found[1] or found[2] or found[3] or "").lower()))
         hidden += name in HIDDEN
+        depths[name].append(len(stack))
         stack.append((name, stack[-1][1] | words))
     if not hidden:
-        pieces.append(page[at:])
+        pieces.append(page[at:].partition("<!--")[0])
     flush()
     return blocks
