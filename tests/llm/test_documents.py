@@ -114,6 +114,21 @@ def test_mix_meets_its_targets_and_repeats_itself(docs):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rates_are_the_closest_to_even_chances_that_meet_the_targets(spark):
+    sizes = np.random.default_rng(2).integers(0, 300, 600)
+    rows = [(k, "w " * int(n), "abc"[k % 3]) for k, n in enumerate(sizes)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(3, 1, 4)).toPandas()
+    for target, held in mixed.groupby("target"):
+        assert abs((held.rate * held["size"]).sum() - target) <= 1e-4 * target + 0.5
+        assert abs(held.taken.sum() - target) <= 5
+        if target < 2 * held.source_size.iloc[0]:
+            # At the optimum, the log odds of a copy are a multiple of the words.
+            inner = held[held["size"] > 0]
+            slopes = np.log(inner.rate / (2 - inner.rate)) / inner["size"]
+            assert np.ptp(slopes) < 1e-6
+            assert (abs(inner.copies - inner.rate) < 1).mean() > 0.95
+
+
 def test_token_files_give_back_every_id(spark, docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = scratch_path(spark, "test-tokens")

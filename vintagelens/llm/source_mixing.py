@@ -2,11 +2,12 @@
 
 Every source gets a target number of words. Documents then get the copy counts
 that meet the targets while staying as close as possible, in relative entropy,
-to taking each document once or so at random. The dual of that problem is
-convex with one multiplier a source; its solution tilts the chances of 0, 1 and
-2 copies exponentially, which gives every document a rate between 0 and
-max_copies. The rates are then rounded into whole copies, so that the words
-taken from a source come as near its target as single documents allow.
+to taking each of max_copies copies with an even chance. The dual of that problem is
+convex with one multiplier a source; its solution tilts the chances of a document
+exponentially by its number of words: a source that must give more than its share
+gives it in long documents first, one that must give less leaves long ones out.
+The rates are then rounded into whole copies, so that the words taken from a
+source come as near its target as single documents allow.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: running totals go over slices first, then within one slice, so that no task
 #: needs a source whole.
 SLICES = 4096
-#: Newton steps; from 0 they approach the solution from one side, and this many
-#: are enough for rates within 1e-9 of either end.
-STEPS = 40
-#: Rounds of rounding: each fills what the last document to fit had left open.
-ROUNDS = 3
+#: Newton steps at most, and how near its target (as a share) a source's rates must
+#: come; rounding settles the rest.
+STEPS = 60
+TOLERANCE = 1e-4
+#: Rounds of rounding: each settles what the last document to fit had left open.
+ROUNDS = 2
+#: Single documents that are then changed, each the one of the best size.
+CLOSING = 2
 
 
 def word_count(text: Column) -> Column:
@@ -63,40 +67,85 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], volume: float, ma
     )
 
 
-def copy_rate(share: Column, max_copies: int) -> Column:
-    """Mean copies of a document whose source must give share times its words.
+def _tilted(multiplier: Column, max_copies: int) -> Column:
+    """Mean copies of a document of this size: max_copies * sigmoid(multiplier * size / mean size)."""
+    return F.lit(float(max_copies)) / (1 + F.exp(-multiplier * F.col("size") / F.col("mean")))
 
-    The dual of a source is words * (max_copies * log(1 + exp(m)) - share * m).
-    Newton's steps on the multiplier m run as one expression, for all sources
-    at once; the tilted mean is max_copies * sigmoid(m).
-    """
-    most = F.lit(float(max_copies))
-    inner = F.least(F.greatest(share, F.lit(1e-9)), most - 1e-9)
-
-    def step(m: Column, _: Column) -> Column:
-        p = 1 / (1 + F.exp(-m))
-        return m - (most * p - inner) / F.greatest(most * p * (1 - p), F.lit(1e-12))
-
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), F.lit(0.0), step)
-    return F.when(share >= most, most).when(share <= 0, F.lit(0.0)).otherwise(most / (1 + F.exp(-solved)))
 
+def source_multipliers(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """The targets with each source's mean size and the multiplier that meets its target.
 
-def _filled(rows: DataFrame, seed: int) -> DataFrame:
-    """Give one more copy to documents of each source, in hashed order, while they fit into its need."""
-    fits = F.when(~F.col("added") & (F.col("size") <= F.col("need")), F.col("size")).otherwise(F.lit(0))
-    rows = rows.withColumn("order", F.xxhash64("id", F.lit(seed))).withColumn("fits", fits)
+    Newton's steps on the dual run for all sources side by side. Each sums the
+    gradient (words the rates take, less the target) and its slope over all
+    documents, which count by size, as equal sizes have equal rates. Steps stay
+    between the multipliers known to be too small and too large. Sums are exact
+    decimals, so that every run finds the same multipliers.
+    """
+    held = sizes.groupBy("source", "size").agg(F.count("*").alias("docs"))
+    held = held.join(targets.select(F.col("source").alias("of"), "source_no"), F.col("source").eqNullSafe(F.col("of")))
+    held = held.filter("size > 0").select("source_no", "size", "docs").transform(stored)
+    means = held.groupBy("source_no").agg((F.sum(F.col("size") * F.col("docs")) / F.sum("docs")).alias("mean"))
+    far = F.lit(float("inf"))
+    state = targets.join(means, "source_no", "left").select(
+        *targets.columns, "mean", F.lit(0.0).alias("m"), (-far).alias("low"), far.alias("high"),
+        # Full and empty sources need no multiplier: all their rates are at an end.
+        ((F.col("target") <= 0) | (F.col("target") >= max_copies * F.col("source_size"))).alias("done"),
+    ).transform(stored)
+    for _ in range(STEPS):
+        if state.filter("not done").isEmpty():
+            break
+        rate, exact = _tilted(F.col("m"), max_copies), "decimal(38,6)"
+        words = F.col("size") * F.col("docs") * rate
+        slope = words * (1 - rate / max_copies) * F.col("size") / F.col("mean")
+        sums = held.join(state.filter("not done").select("source_no", "m", "mean"), "source_no").groupBy("source_no").agg(
+            F.sum(words.cast(exact)).cast("double").alias("words"), F.sum(slope.cast(exact)).cast("double").alias("slope"),
+        )
+        over = F.col("words") - F.col("target")
+        low, high = F.when(over < 0, F.col("m")).otherwise(F.col("low")), F.when(over > 0, F.col("m")).otherwise(F.col("high"))
+        reach = 2 * (1 + F.abs("m"))
+        newton = F.col("m") - F.greatest(-reach, F.least(reach, over / F.greatest("slope", F.lit(1e-9))))
+        inside = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        near = F.abs(over) <= F.greatest(F.lit(0.5), TOLERANCE * F.col("target"))
+        same = F.col("done") | near
+        state = state.join(sums, "source_no", "left").select(
+            *targets.columns, "mean", F.when(same, F.col("m")).otherwise(inside).alias("m"), low.alias("low"), high.alias("high"), same.alias("done"),
+        ).transform(stored)
+    return state.select(*targets.columns, "mean", "m")
+
+
+def _with_need(rows: DataFrame) -> DataFrame:
+    """Adds need, the words each source still lacks (or has too many, if negative), and its sign."""
+    taken = rows.groupBy("source_no").agg(F.sum(F.col("copies") * F.col("size")).alias("now"))
+    rows = rows.join(taken, "source_no").withColumn("need", F.col("target") - F.col("now"))
+    return rows.withColumn("sign", F.when(F.col("need") < 0, -1).otherwise(1))
+
+
+def _closed(rows: DataFrame, max_copies: int) -> DataFrame:
+    """Change one document of each source by one copy: the one that brings it nearest its target."""
+    rows = _with_need(rows)
+    off = F.abs(F.abs("need") - F.col("size"))
+    can = (F.col("copies") + F.col("sign")).between(0, max_copies) & (off < F.abs("need"))
+    rows = rows.withColumn("choice", F.when(can, F.struct(off.alias("off"), "size", "id", "row")))
+    best = rows.groupBy("source_no").agg(F.min("choice").alias("best"))
+    chosen = F.col("choice").isNotNull() & F.col("choice").eqNullSafe(F.col("best"))
+    copies = F.col("copies") + F.when(chosen, F.col("sign")).otherwise(0)
+    return rows.join(best, "source_no").select("id", "row", "source_no", "size", "source_size", "target", "rate", copies.alias("copies"))
+
+
+def _settled(rows: DataFrame, seed: int, max_copies: int) -> DataFrame:
+    """Change documents of each source by one copy, in hashed order, while that brings it nearer its target."""
+    rows = _with_need(rows)
+    can = (F.col("copies") + F.col("sign")).between(0, max_copies) & (F.col("size") <= F.abs("need"))
+    rows = rows.withColumn("order", F.xxhash64("id", F.lit(seed))).withColumn("fits", F.when(can, F.col("size")).otherwise(0))
     rows = rows.withColumn("slice", F.pmod("order", F.lit(SLICES)))
     before = Window.partitionBy("source_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = rows.groupBy("source_no", "slice").agg(F.sum("fits").alias("held"))
     slices = slices.select("source_no", "slice", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"))
     inside = Window.partitionBy("source_no", "slice").orderBy("order", "id", "row").rowsBetween(Window.unboundedPreceding, 0)
-    chosen = (F.col("fits") > 0) & (F.col("before") + F.sum("fits").over(inside) <= F.col("need"))
+    chosen = (F.col("fits") > 0) & (F.col("before") + F.sum("fits").over(inside) <= F.abs("need"))
     rows = rows.join(slices, ["source_no", "slice"]).withColumn("chosen", chosen)
-    taken = rows.groupBy("source_no").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("now"))
-    return rows.join(taken, "source_no").select(
-        "id", "row", "source_no", "size", "source_size", "target", "rate", "whole",
-        (F.col("need") - F.col("now")).alias("need"), (F.col("added") | F.col("chosen")).alias("added"),
-    )
+    copies = F.col("copies") + F.when(F.col("chosen"), F.col("sign")).otherwise(0)
+    return rows.select("id", "row", "source_no", "size", "source_size", "target", "rate", copies.alias("copies"))
 
 
 def mix_sources(
@@ -111,28 +160,33 @@ def mix_sources(
     """Copies of every document: id, size, source_size, target, rate, copies, taken.
 
     One row comes back for each input row. A null source is a source of its
-    own. Documents without words (null or empty text) have size 0, no influence
-    and their source's whole copies. Rows that repeat an id count each for
-    itself. An empty table gives an empty result, and the same rows give the
-    same copies in every run.
+    own. Documents without words (null or empty text) have size 0 and no
+    influence; their rate is half of max_copies, or the end at which all rates of
+    their source are. Rows that repeat an id count each for itself. An empty
+    table gives an empty result, and the same rows give the same copies in every
+    run.
     """
     sizes = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     # Repeated rows are told apart by their number among equals; all equals have one order.
     again = Window.partitionBy("id", "source", "size").orderBy(F.lit(0))
     sizes = sizes.withColumn("row", F.row_number().over(again)).transform(stored)
-    targets = source_targets(sizes, weights, volume, max_copies)
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = targets.withColumn("rate", copy_rate(share, max_copies)).withColumn("whole", F.floor(F.col("rate") + 1e-6))
-    targets = targets.withColumnRenamed("source", "of").transform(stored)
-    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "id", "row", "source_no", "size", "source_size", "target", "rate", "whole",
-        (F.col("target") - F.col("whole") * F.col("source_size")).alias("need"), (F.col("whole") >= max_copies).alias("added"),
-    )
+    targets = source_targets(sizes, weights, volume, max_copies).transform(stored)
+    solved = source_multipliers(sizes, targets, max_copies).withColumnRenamed("source", "of")
+    full = (F.col("source_size") > 0) & (F.col("target") >= max_copies * F.col("source_size"))
+    tilted = F.when(F.col("size") == 0, F.lit(max_copies / 2)).otherwise(_tilted(F.col("m"), max_copies))
+    rate = F.when(full, F.lit(float(max_copies))).when((F.col("source_size") > 0) & (F.col("target") <= 0), F.lit(0.0)).otherwise(tilted)
+    # A number between 0 and 1 that depends on the row only rounds its rate up or down.
+    drawn = F.pmod(F.xxhash64("id", "row", F.lit(-1)), F.lit(1 << 30)) / float(1 << 30)
+    rows = sizes.join(solved, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate).select(
+        "id", "row", "source_no", "size", "source_size", "target", "rate",
+        F.least(F.floor(F.col("rate") + drawn), F.lit(max_copies)).cast("long").alias("copies"),
+    ).transform(stored)
     for seed in range(ROUNDS):
-        rows = _filled(rows, seed).transform(stored)
-    copies = F.col("whole") + F.when(F.col("added") & (F.col("whole") < max_copies), 1).otherwise(0)
+        rows = _settled(rows, seed, max_copies).transform(stored)
+    for _ in range(CLOSING):
+        rows = _closed(rows, max_copies).transform(stored)
     return rows.select(
-        F.col("id").alias(id), "size", "source_size", "target", "rate", copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+        F.col("id").alias(id), "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"),
     )
 
 
