@@ -114,8 +114,12 @@ def source_multipliers(sizes: DataFrame, targets: DataFrame, max_copies: int) ->
 
 
 def _with_need(rows: DataFrame) -> DataFrame:
-    """Adds need, the words each source still lacks (or has too many, if negative), and its sign."""
-    taken = rows.groupBy("source_no").agg(F.sum(F.col("copies") * F.col("size")).alias("now"))
+    """Adds need, the words each source still lacks (or has too many, if negative), and its sign.
+
+    Sums of sources are stored before they are joined: Spark then knows how small
+    they are, and does not send all documents of a source to one task.
+    """
+    taken = rows.groupBy("source_no").agg(F.sum(F.col("copies") * F.col("size")).alias("now")).transform(stored)
     rows = rows.join(taken, "source_no").withColumn("need", F.col("target") - F.col("now"))
     return rows.withColumn("sign", F.when(F.col("need") < 0, -1).otherwise(1))
 
@@ -126,7 +130,7 @@ def _closed(rows: DataFrame, max_copies: int) -> DataFrame:
     off = F.abs(F.abs("need") - F.col("size"))
     can = (F.col("copies") + F.col("sign")).between(0, max_copies) & (off < F.abs("need"))
     rows = rows.withColumn("choice", F.when(can, F.struct(off.alias("off"), "size", "id", "row")))
-    best = rows.groupBy("source_no").agg(F.min("choice").alias("best"))
+    best = rows.groupBy("source_no").agg(F.min("choice").alias("best")).transform(stored)
     chosen = F.col("choice").isNotNull() & F.col("choice").eqNullSafe(F.col("best"))
     copies = F.col("copies") + F.when(chosen, F.col("sign")).otherwise(0)
     return rows.join(best, "source_no").select("id", "row", "source_no", "size", "source_size", "target", "rate", copies.alias("copies"))
