@@ -70,29 +70,39 @@ def pruned_neighbours(points: np.ndarray) -> list[np.ndarray]:
     closest = np.argpartition(-near, take - 1, axis=1)[:, :take]
     drawn = np.random.default_rng(0).integers(0, len(points), (len(points), CLOSEST))
 
-    def prune(k: int, row: np.ndarray) -> np.ndarray:
-        row = np.unique(row[row != k])
-        row = row[np.argsort(-near[k, row], kind="stable")]
-        away = np.sqrt(np.maximum(0, 2 - 2 * near[k, row]))
-        between = np.sqrt(np.maximum(0, 2 - 2 * points[row] @ points[row].T))
-        left, kept = np.ones(len(row), bool), []
-        while left.any() and len(kept) < NEIGHBOURS:
-            best = int(np.argmax(left))
-            kept.append(row[best])
-            left &= SLACK * between[best] > away
-            left[best] = False
-        return np.array(kept, int)
-
-    lists = [prune(k, np.concatenate((closest[k], drawn[k]))) for k in range(len(points))]
+    lists = _pruned(near, np.arange(len(points)), np.concatenate((closest, drawn), axis=1))
     back: list[list[int]] = [[] for _ in lists]
     for k, row in enumerate(lists):
         for to in row.tolist():
             back[to].append(k)
     joined = [np.union1d(row, np.array(more[: 8 * CLOSEST], int)) for row, more in zip(lists, back, strict=True)]
-    joined = [row if len(row) <= NEIGHBOURS else prune(k, row) for k, row in enumerate(joined)]
+    long = np.array([k for k, row in enumerate(joined) if len(row) > NEIGHBOURS], int)
+    if len(long):
+        padded = np.full((len(long), max(len(joined[k]) for k in long)), -1)
+        for place, k in enumerate(long):
+            padded[place, : len(joined[k])] = joined[k]
+        for k, row in zip(long, _pruned(near, long, padded), strict=True):
+            joined[k] = row
     return [np.union1d(row, far[far != k]) for k, (row, far) in enumerate(zip(joined, drawn[:, :FAR], strict=True))]
 
 
+def _pruned(near: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """Candidates (a row for each owner, -1 for none) without those that a closer one leads to."""
+    rows, every = np.sort(rows, axis=1), np.arange(len(owners))
+    again = np.pad(rows[:, 1:] == rows[:, :-1], ((0, 0), (1, 0)))
+    value = np.where((rows < 0) | again | (rows == owners[:, None]), -3, near[owners[:, None], rows])
+    order = np.argsort(-value, axis=1, kind="stable")
+    rows, value = np.take_along_axis(rows, order, axis=1), np.take_along_axis(value, order, axis=1)
+    left, kept = value > -3, np.full((len(owners), NEIGHBOURS), -1)
+    for step in range(NEIGHBOURS):
+        best = np.argmax(left, axis=1)
+        kept[:, step] = np.where(left[every, best], rows[every, best], -1)
+        # Half the squared distances: from the kept one, and from the owner.
+        left &= SLACK**2 * (1 - near[kept[:, step, None], rows]) > 1 - value
+        left[every, best] = False
+    return [row[row >= 0] for row in kept]
+
+
 def _build(table: pa.Table) -> pa.Table:
     nodes = table.column("node").to_numpy()
     lists = [nodes[row] for row in pruned_neighbours(_matrix(table))]
