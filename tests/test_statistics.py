@@ -249,6 +249,18 @@ def test_blocked_series_correlation_matches_brute_force(spark, block_series, chu
             assert got[pair][1] == pytest.approx(r, abs=1e-9), pair
 
 
+def test_pairs_of_series_are_never_shuffled(spark, capsys):
+    rows = [(f"CEU30{k:08d}", d, float(k + i % 3)) for k in range(4) for i, d in enumerate(_months(5))]
+    df = spark.createDataFrame(rows, "series_id string, obs_date date, revision_1month_pct double")
+    pairs = correlation.series_correlation_within_supersector(df, block_series=2)
+    assert pairs.count() == 6
+    pairs.explain()
+    # The plan is printed from its last step on: none shuffles what the blocks give out.
+    plan = capsys.readouterr().out
+    assert "FlatMapGroups" in plan
+    assert "Exchange" not in plan[: plan.index("FlatMapGroups")]
+
+
 def test_load_delays_count_every_copy_and_skip_unmeasurable_rows(spark):
     T = dt.datetime
     rows = [
