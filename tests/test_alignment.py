@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from vintagelens.operators.asof import vintage_panel, vintage_panel_by_year
 from vintagelens.operators.revisions import build_revision_table, missing_initial_estimates
 
 D = dt.date
@@ -107,3 +108,25 @@ def test_conflicting_copies_resolve_the_same_way_everywhere(spark):
 def test_start_after_end_is_rejected(log):
     with pytest.raises(ValueError):
         build_revision_table(log, "2024-02-01", "2024-01-01")
+
+
+def test_panel_by_year_has_the_same_rows_and_never_shuffles_them(spark, capsys):
+    D, T = dt.date, dt.datetime(2024, 1, 1)
+    rows = [
+        ("A", D(2021, 11, 1), D(2021, 12, 7), 1.0, T),  # public on a probe day, held over two turns of the year
+        ("A", D(2021, 11, 1), D(2023, 1, 8), 2.0, T),
+        ("A", D(2021, 11, 1), D(2023, 3, 1), None, T),  # withdrawn
+        ("A", D(2021, 12, 1), D(2022, 1, 8), 3.0, T),
+        ("A", D(2021, 12, 1), D(2022, 1, 20), 4.0, T),  # replaces a value that no probe saw
+        ("B", D(2023, 4, 1), D(2023, 5, 2), 5.0, T),
+    ]
+    df = spark.createDataFrame(rows, "series_id string, obs_date date, realtime_start date, value double, loaded_at timestamp")
+    panel = vintage_panel_by_year(df, "2021-12-07", "2023-06-07")
+    got = sorted(map(tuple, panel.collect()))
+    assert got == sorted(map(tuple, vintage_panel(df, "2021-12-07", "2023-06-07").collect()))
+    assert len(got) == 14 + 1 + 17 + 2
+    assert got[0] == ("A", D(2021, 12, 7), D(2021, 11, 1), 1.0, D(2021, 12, 7))
+    panel.explain()
+    # The plan is printed from its last step on: dates are emitted after the last shuffle.
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "Exchange" not in plan[: plan.index("Generate")]
