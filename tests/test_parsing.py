@@ -7,6 +7,7 @@ import datetime as dt
 from vintagelens.operators.hierarchy import expand_supersector
 from vintagelens.sources.api_responses import RESPONSE_SCHEMA, clean_snapshots, rejected_value_counts
 from vintagelens.sources.classification import industry_universe, parse_industries
+from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA, distinct_versions, versions_by_year
 
 D = dt.date
 T = dt.datetime(2025, 10, 1)
@@ -86,3 +87,20 @@ def test_supersector_expansion(spark):
     assert codes("30") == ["31", "32"]
     assert codes("40") == ["41", "42", "43", "44"]
     assert codes("70") == ["70"]
+
+
+def test_versions_are_landed_with_one_shuffle(spark, capsys):
+    early, late = T, T + dt.timedelta(days=3)
+    key, other = ("S", D(2024, 1, 1), D(2024, 2, 2)), ("S", D(2023, 12, 1), D(2024, 2, 2))
+    rows = [(*key, 9.0, early), (*key, 1.0, late), (*key, None, late), (*key, 2.0, late), (*key, 8.0, None)] * 3
+    rows += [(*other, 5.0, early), (*other, None, late), ("R", *key[1:], None, None)]
+    df = spark.createDataFrame(rows, VINTAGE_LOG_SCHEMA).repartition(5)
+    made = versions_by_year(df)
+    got = {tuple(r[:3]): tuple(r[3:]) for r in made.collect()}
+    assert len(got) == made.count() == 3
+    assert got[key][0] == 2.0 and got[key][3:] == (15, 2024)  # the latest loaded, then the larger figure
+    assert got[other][0] is None and got[other][3:] == (2, 2023)
+    assert {(*k, *v[:-1]) for k, v in got.items()} == set(map(tuple, distinct_versions(df).collect()))
+    capsys.readouterr()
+    versions_by_year(spark.createDataFrame(rows, VINTAGE_LOG_SCHEMA)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -8,6 +8,10 @@ in any order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
@@ -106,6 +110,38 @@ def distinct_versions(valid: DataFrame) -> DataFrame:
     )
 
 
+def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies of a version within a batch as one row, by the rule of :func:`copy_order`."""
+    last = pc.ScalarAggregateOptions(skip_nulls=False)
+    for batch in batches:
+        order = pc.sort_indices(batch, sort_keys=[("loaded_at", "ascending"), ("value", "ascending")], null_placement="at_start")
+        rows = pa.Table.from_batches([batch]).take(order).group_by(VERSION_COLUMNS[:3], use_threads=False)
+        folded = rows.aggregate([("value", "last", last), ("loaded_at", "min"), ("loaded_at", "max"), ([], "count_all")])
+        names = [*VERSION_COLUMNS[:3], "value_last", "loaded_at_min", "loaded_at_max", "count_all"]
+        yield from folded.select(names).rename_columns(VERSION_COLUMNS).combine_chunks().to_batches()
+
+
+def versions_by_year(valid: DataFrame) -> DataFrame:
+    """The rows of :func:`distinct_versions` with their obs_year, each year in few tasks.
+
+    Rows are shuffled once, into ranges of year and series, which also brings
+    all copies of a version together.  Copies are folded before that, so that a
+    version delivered very often does not reach its task copy by copy.
+    """
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VINTAGE_LOG_SCHEMA[:4])
+    folded = valid.select(*VINTAGE_LOG_SCHEMA.names).mapInArrow(
+        _fold_copies, f"{kinds}, first_loaded_at timestamp, last_loaded_at timestamp, copies long"
+    )
+    placed = folded.withColumn("obs_year", F.year("obs_date")).repartitionByRange("obs_year", "series_id")
+    versions = placed.groupBy("obs_year", *VERSION_COLUMNS[:3]).agg(
+        F.max_by("value", F.struct("last_loaded_at", "value")).alias("value"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.sum("copies").alias("copies"),
+    )
+    return versions.select(*VERSION_COLUMNS, "obs_year")
+
+
 def ingest_vintage_log(raw: DataFrame) -> DataFrame:
     """Clean versions table from landed rows (invalid rows are left out)."""
     valid, _ = split_valid(raw)
@@ -121,12 +157,9 @@ def land_vintage_log(raw: DataFrame, versions_path: str, quarantine_path: str) -
     versions table as read back from storage.
     """
     valid, quarantine = split_valid(raw)
-    versions = distinct_versions(valid).withColumn("obs_year", F.year("obs_date"))
+    versions = versions_by_year(valid)
     (
-        # Rebalancing on the year gives each year folder few files, while
-        # adaptive execution still splits a large year across many tasks.
-        versions.hint("rebalance", "obs_year")
-        .sortWithinPartitions("obs_year", "series_id", "obs_date", "realtime_start")
+        versions.sortWithinPartitions("obs_year", "series_id", "obs_date", "realtime_start")
         .write.mode("overwrite")
         .partitionBy("obs_year")
         .parquet(versions_path)
