@@ -13,11 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vintagelens.llm import jaccard_join
 from vintagelens.llm.decontamination import documents_without_passages, find_benchmark_passages
 from vintagelens.llm.jaccard_join import near_duplicate_classes, one_document_per_class
 from vintagelens.llm.language_id import documents_in_known_language, identify_languages, learn_languages
 from vintagelens.llm.secret_scan import find_secrets
 from vintagelens.llm.source_mixing import mix_sources, mixed_documents
+from vintagelens.llm.stored import stored
 from vintagelens.llm.token_files import WordEncoder, read_token_files, token_index, write_token_files
 from vintagelens.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity, train_toxicity_model
 from vintagelens.session import scratch_path
@@ -83,6 +85,20 @@ def test_texts_with_a_passage_added_are_linked_at_the_threshold(spark):
     assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_texts_without_near_copies_leave_few_rows_in_files(spark, monkeypatch):
+    kept = []
+
+    def counted(rows):
+        kept.append(stored(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    rows = [(k, " ".join(f"{k}.{j}" for j in range(400))) for k in range(200)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(k, k) for k in range(200)]
+    assert sum(made.count() for made in kept) <= 5 * len(rows)
+
+
 def test_benchmark_passages_are_found_with_their_offsets(spark):
     item = "Which one of these small boats did first sail around the cape in winter?"
     rows = [

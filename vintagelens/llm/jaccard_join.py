@@ -5,11 +5,11 @@ An exact set-similarity join with grouped prefixes:
 * Documents with the same shingle set are one class; only classes are compared.
 * Shingles are ordered from rare to frequent, by counters of a fixed size. Two
   sets can be similar enough only if they share a shingle among their first few,
-  their prefixes, so only these travel. A shingle that no other prefix holds
-  cannot pair anything, and most classes drop out here.
+  their prefixes, so only these travel, once and packed. A shingle that no other
+  prefix holds cannot pair anything, and most classes drop out here.
 * Classes with the same prefix and size form one group. Groups that share a
-  prefix shingle and are of similar size are paired, and their members verified
-  on the whole sets.
+  prefix shingle and are of similar size are paired. Short parities of the sets
+  tell most chance pairs apart; only the rest are verified on the whole sets.
 * Copies that all resemble one another would give a pair for every two of them.
   Members are therefore first compared with one member of each list they are in;
   only pairs that these links have not joined already are then compared one by
@@ -34,11 +34,12 @@ from vintagelens.llm.stored import stored
 #: different shingles share them. They decide which shingles are compared first,
 #: so they change the work and never the result. Two bytes each are broadcast.
 COUNTERS = 1 << 22
-#: Counters travel in slices, and shingles are counted in runs of about this many.
+#: Counters travel in slices of this many.
 SLICE = 1 << 16
 #: Bits that mark the classes whose whole sets are needed.
 MARKS = 1 << 23
-COUNTED = 1 << 21
+#: Shingles of prefixes are compared in parts of about this many, and leave a task in runs of twice as many.
+PART = 1 << 18
 
 
 def _class_ids(sets: list[np.ndarray]) -> np.ndarray:
@@ -47,13 +48,23 @@ def _class_ids(sets: list[np.ndarray]) -> np.ndarray:
     return mix(np.array(sums, np.uint64)).view(np.int64)
 
 
+def _parities(held: np.ndarray) -> np.ndarray:
+    """Whether the shingles that fall on each bit are odd in number; one bit to two a shingle.
+
+    Every bit in which two sets differ stands for a shingle that only one of them has."""
+    bits = 64 << max(0, (len(held) - 1).bit_length() - 6)
+    odd = np.bincount((held & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _sizes(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch):
                 sets = shingle_sets(run.column("text"), n)
                 held = pa.array([len(s) for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([run.column("id"), held, pa.array(_class_ids(sets))], ["id", "n", "node"])
+                parities = pa.array([_parities(s) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([run.column("id"), held, pa.array(_class_ids(sets)), parities], ["id", "n", "node", "parities"])
 
     return sizes
 
@@ -81,18 +92,12 @@ def _counter(held: np.ndarray) -> np.ndarray:
 
 def _counts(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, size = np.zeros(COUNTERS, np.uint32), [], 0
+        total = np.zeros(COUNTERS, np.uint32)
         for _, held in _new_sets(batches, n):
-            waiting.append(_counter(held))
-            size += len(held)
-            if size > COUNTED:
-                total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
-                waiting, size = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
+            np.add.at(total, _counter(held), np.uint32(1))
         for k, part in enumerate(total.reshape(-1, SLICE)):
             if part.any():
-                short = np.minimum(part, np.iinfo(np.uint16).max).astype(np.uint16).tobytes()
+                short = pa.compress(np.minimum(part, np.iinfo(np.uint16).max).astype(np.uint16), "zstd", asbytes=True)
                 yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "counts": pa.array([short], pa.binary())})
 
     return counts
@@ -103,7 +108,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         number = batch.column("slice")[:1]
         for part in batch.column("counts"):
-            total += np.frombuffer(part.as_buffer(), np.uint16)
+            total += np.frombuffer(pa.decompress(part.as_buffer(), 2 * SLICE, "zstd"), np.uint16)
     if number is not None:
         counts = np.minimum(total, np.iinfo(np.uint16).max).astype(np.uint16).tobytes()
         yield pa.RecordBatch.from_arrays([number, pa.array([counts], pa.binary())], ["slice", "counts"])
@@ -118,32 +123,58 @@ def shingle_frequencies(rows: DataFrame, n: int) -> np.ndarray:
     return total.ravel()
 
 
-def _prefix_rows(n: int, percent: int, often: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt_prefixes(n: int, percent: int, often: Broadcast, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The prefixes of all sets, dealt into parts by shingle: a row has all that a run of sets gives a part."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low = np.uint64((1 << 48) - 1)
-        facts: list[tuple[int, int, int]] = []
+        nodes: list[int] = []
         tokens: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            nodes, sizes, counts = np.array(facts, np.int64).T
-            place = np.concatenate([np.arange(k) for k in counts.tolist()])
-            columns = [np.concatenate(tokens).view(np.int64), np.repeat(nodes, counts), np.repeat(sizes, counts).astype(np.int32), place.astype(np.int32)]
-            facts.clear()
+            counts = [len(t) for t in tokens]
+            token = np.concatenate(tokens)
+            part = (token % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            found, starts = np.unique(part[order], return_index=True)
+            place = np.concatenate([np.arange(k, dtype=np.int32) for k in counts])
+            columns = [np.split(c[order], starts[1:]) for c in (token, np.repeat(np.array(nodes, np.int64), counts), place)]
+            nodes.clear()
             tokens.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "n", "place"])
+            packed = [pa.array([x.tobytes() for x in c], pa.binary()) for c in columns]
+            return pa.RecordBatch.from_arrays([pa.array(found), *packed], ["part", "token", "node", "place"])
 
+        size = 0
         for node, held in _new_sets(batches, n):
             # Rare shingles first; among equals the sorted fingerprints decide.
             order = (often.value[_counter(held)].astype(np.uint64) << np.uint64(48)) | (held & low)
             first = np.argsort(order, kind="stable")[: prefix_length(len(held), percent)]
             tokens.append(held[first])
-            facts.append((node, len(held), len(first)))
-            if len(facts) >= 1000:
+            nodes.append(node)
+            size += len(first)
+            if size >= 2 * PART:
                 yield flush()
-        if facts:
+                size = 0
+        if nodes:
             yield flush()
 
-    return prefixes
+    return dealt
+
+
+def _shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one part, the shingles that are in the prefixes of several classes."""
+    kinds = {"token": np.int64, "node": np.int64, "place": np.int32}
+    packed: dict[str, list[np.ndarray]] = {name: [] for name in kinds}
+    for batch in batches:
+        for name, kind in kinds.items():
+            packed[name] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
+    if packed["token"]:
+        order = np.argsort(np.concatenate(packed["token"]), kind="stable")
+        token, node, place = (np.concatenate(x)[order] for x in packed.values())
+        starts = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
+        several = np.minimum.reduceat(node, starts) != np.maximum.reduceat(node, starts)
+        kept = np.repeat(several, np.diff(starts, append=len(token)))
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (token, node, place)], list(kinds))
 
 
 def _whole_sets(n: int, wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -171,17 +202,42 @@ def _sets_of(rows: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def _prefixes(rows: DataFrame, n: int, percent: int) -> DataFrame:
+def _prefixes(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """Per class with a partner in sight: node, n, prefix (its shared shingles and their places)."""
-    often = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(rows, n))
-    tokens = rows.mapInArrow(_prefix_rows(n, percent, often), "token long, node long, n int, place int").transform(stored)
-    shared = tokens.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).filter("x != y").select("token")
-    found = tokens.join(shared, "token").groupBy("node", "n")
-    return found.agg(F.array_sort(F.collect_set(F.struct("place", "token"))).alias("prefix"))
+    spark = rows.sparkSession
+    often = spark.sparkContext.broadcast(shingle_frequencies(rows, n))
+    held = classes.agg(F.sum(F.col("n") * F.col("copies"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), held * (100 - percent) // 100 // PART)
+    dealt = rows.mapInArrow(_dealt_prefixes(n, percent, often, parts), "part int, token binary, node binary, place binary")
+    shared = dealt.groupBy("part").applyInArrow(_shared_shingles, "token long, node long, place int")
+    found = shared.groupBy("node").agg(F.array_sort(F.collect_set(F.struct("place", "token"))).alias("prefix"))
+    return found.join(classes.select("node", "n"), "node")
+
+
+def _differing_bits(a: str, b: str) -> F.Column:
+    """Bits in which two parities differ, the longer one folded to the shorter; null if one fold is not enough."""
+
+    def folded(x: str, y: str) -> F.Column:
+        half = (F.size(x) / 2).cast("int")
+        halves = F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > F.size(y), halves).otherwise(F.col(x))
+
+    differing = F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose parities differ in more bits than similar sets do in shingles."""
+    one = classes.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("parities").alias("of_a"))
+    two = classes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("parities").alias("of_b"))
+    differing = F.coalesce(_differing_bits("of_a", "of_b"), F.lit(0))
+    near = (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(one, "a").join(two, "b").filter(near).select("a", "b")
 
 
-def _similar(pairs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, classes: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    pairs = _possible(pairs, classes, percent).transform(stored)
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().transform(stored)
     sets = _sets_of(rows, nodes, n).transform(stored)
     one = sets.select(F.col("node").alias("a"), F.col("held").alias("of_a"))
@@ -195,10 +251,10 @@ def _pairs(a: F.Column, b: F.Column) -> list[F.Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _class_links(rows: DataFrame, n: int, percent: int) -> DataFrame:
+def _class_links(rows: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that join all that are similar enough."""
     key = ["n", "prefix"]
-    prefixes = _prefixes(rows, n, percent).transform(stored)
+    prefixes = _prefixes(rows, classes, n, percent).transform(stored)
     groups = prefixes.groupBy(*key).agg(F.min("node").alias("grp")).transform(stored)
     members = prefixes.join(groups, key).select("grp", "node", "n").transform(stored)
     # So many shingles a set has from this one on.
@@ -216,7 +272,7 @@ def _class_links(rows: DataFrame, n: int, percent: int) -> DataFrame:
     shared = percent * (F.col("n") + F.col("m")) / (100 + percent) - F.greatest(rest_of(F.col("n")), rest_of(F.col("m")))
     led = led.filter(4 * F.col("common") >= shared).select("grp", "leader").union(groups.select("grp", F.col("grp").alias("leader"))).distinct()
     first = led.join(members, "grp").filter("node != leader").select(*_pairs(F.col("node"), F.col("leader"))).distinct().transform(stored)
-    links = _similar(first, rows, n, percent).transform(stored)
+    links = _similar(first, classes, rows, n, percent).transform(stored)
 
     known = connected_components(links)
     members = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).transform(stored)
@@ -236,7 +292,7 @@ def _class_links(rows: DataFrame, n: int, percent: int) -> DataFrame:
     two = members.select(F.col("grp").alias("grp_2"), F.col("node").alias("q"), F.col("component").alias("in_q"))
     rest = group_pairs.union(within).join(one, "grp").join(two, "grp_2").filter("in_p != in_q")
     rest = rest.select(*_pairs(F.col("p"), F.col("q"))).distinct().join(first, ["a", "b"], "left_anti").transform(stored)
-    return links.union(_similar(rest, rows, n, percent))
+    return links.union(_similar(rest, classes, rows, n, percent))
 
 
 def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,9 +308,10 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80, id: s
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sized = rows.mapInArrow(_sizes(n), f"id {kind}, n long, node long").transform(stored)
-    classes = sized.filter("n > 0").groupBy("node").agg(F.min("id").alias("first")).transform(stored)
-    joined = connected_components(_class_links(rows, n, percent)).transform(stored)
+    sized = rows.mapInArrow(_sizes(n), f"id {kind}, n long, node long, parities array<long>").transform(stored)
+    same = [F.first(c).alias(c) for c in ("n", "parities")]
+    classes = sized.filter("n > 0").groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"), *same).transform(stored)
+    joined = connected_components(_class_links(rows, classes, n, percent)).transform(stored)
     firsts = classes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
     firsts = firsts.join(smallest, "component").select("node", "component_id")
