@@ -99,6 +99,15 @@ def test_texts_without_near_copies_leave_few_rows_in_files(spark, monkeypatch):
     assert sum(made.count() for made in kept) <= 5 * len(rows)
 
 
+def test_parities_rule_out_chance_pairs_and_keep_similar_ones(spark):
+    some = np.random.default_rng(5).integers(0, 2**64, 1100, dtype=np.uint64)
+    sets = [some[:500], some[40:560], some[600:]]  # the first two share 460 of 560, in parities of two lengths
+    rows = [(k, len(s), jaccard_join._parities(s).tolist()) for k, s in enumerate(sets)]
+    classes = spark.createDataFrame(rows, "node long, n long, parities array<long>")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in jaccard_join._possible(pairs, classes, 80).collect()] == [(0, 1)]
+
+
 def test_benchmark_passages_are_found_with_their_offsets(spark):
     item = "Which one of these small boats did first sail around the cape in winter?"
     rows = [
