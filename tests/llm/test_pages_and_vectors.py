@@ -7,6 +7,7 @@ import time
 import numpy as np
 import pytest
 
+from vintagelens.llm import vector_links
 from vintagelens.llm.components import connected_components
 from vintagelens.llm.labelled_pages import MARK, labelled_pages
 from vintagelens.llm.link_trust import host_links, judge_urls
@@ -105,6 +106,19 @@ def test_lone_pairs_are_found_in_clusters_of_any_size(spark):
     assert found.filter("n_links = 1").count() >= 0.995 * len(rows)
 
 
+def test_lone_pairs_are_found_in_overlapping_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "FEW", 1)
+    test_lone_pairs_are_found_in_clusters_of_any_size(spark)
+
+
+def test_labels_of_a_few_clusters_are_searched_once(spark):
+    points = np.random.default_rng(9).normal(size=(5000, 8)).astype(np.float32)
+    nodes = spark.createDataFrame([(0, k, p) for k, p in enumerate(points.tolist())], "label long, node long, vec array<float>")
+    placed = vector_links._clusters(nodes)
+    assert placed.count() == 5000
+    assert placed.select("cluster", "part").distinct().count() == 2
+
+
 def test_centres_in_groups_are_found_as_if_all_were_compared():
     rng = np.random.default_rng(6)
     points, vectors = rng.normal(size=(3000, 16)), rng.normal(size=(500, 16))

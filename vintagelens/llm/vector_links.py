@@ -1,6 +1,6 @@
 """Near-duplicate vectors by search in a pruned neighbour graph.
 
-Vectors of a label are dealt into overlapping clusters. Each cluster builds a
+Vectors of a large label are dealt into overlapping clusters. Each cluster builds a
 flat graph: every vector points to close ones, pruned so that no neighbour can be
 reached through a closer one. The neighbour lists of all clusters are united.
 Each vector is then searched for from the medoid of its clusters: a greedy search
@@ -12,6 +12,7 @@ vectors into components, within which all cosines are worked out exactly.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ from vintagelens.llm.stored import stored
 #: Vectors that a cluster should have, and clusters that each vector goes to.
 CLUSTER = 1500
 OVERLAP = 3
+#: A label with up to so many centres is one cluster. Overlapping ones would each hold
+#: half of it or more, and most of the work on them would be done several times.
+FEW = 2 * OVERLAP
 #: Centres of a label that each vector is compared with. More centres are looked
 #: through in groups, and only the groups closest to the vector.
 CENTERS = 20_000
@@ -291,7 +295,8 @@ def _clusters(nodes: DataFrame) -> DataFrame:
     picked = nodes.filter(drawn).select("label", "node", "vec").toArrow().sort_by("node")  # one vector in CLUSTER
     sizes = np.diff(picked.column("vec").combine_chunks().offsets.to_numpy()) if len(picked) else np.zeros(0, int)
     names = picked.column("label").to_numpy()
-    centers = {(int(k), int(size)): Centers(_matrix(picked.filter(pa.array((names == k) & (sizes == size))))) for k, size in set(zip(names.tolist(), sizes.tolist(), strict=True))}
+    several = [key for key, held in Counter(zip(names.tolist(), sizes.tolist(), strict=True)).items() if held > FEW]
+    centers = {(k, size): Centers(_matrix(picked.filter(pa.array((names == k) & (sizes == size))))) for k, size in several}
     shared = nodes.sparkSession.sparkContext.broadcast(centers)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,7 +308,7 @@ def _clusters(nodes: DataFrame) -> DataFrame:
                 groups.setdefault(key, []).append(k)
             for key, rows in groups.items():
                 middle = shared.value.get(key)
-                if middle is not None and len(middle.points) > 1:
+                if middle is not None:
                     near = middle.nearest(_matrix(pa.table(batch.take(pa.array(rows)))))
                     for k, row in zip(rows, near.tolist(), strict=True):
                         chosen[k] = [c for c in row if c >= 0]
