@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -139,6 +140,19 @@ def test_mix_meets_its_targets_and_repeats_itself(docs):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_do_not_travel(spark):
+    rows = [(k, f"{k} " + "w " * (k % 90), "abc"[k % 3] if k % 7 else None) for k in range(3000)]
+    rows += [(5, "one more of this id", "a"), (5, None, "b"), (None, "no id", "c"), (8, rows[8][1], rows[8][2])]
+    held = spark.createDataFrame(rows, "doc_id long, text string, source string").transform(stored)
+    mixed = mixed_documents(held)
+    copies = {}
+    for row in mix_sources(held).collect():
+        copies[row.doc_id] = min(row.copies, copies.get(row.doc_id, row.copies))
+    assert Counter(map(tuple, mixed.collect())) == Counter({r: n * copies[r[0]] for r, n in Counter(rows).items() if copies[r[0]]})
+    # Far fewer rows than documents are looked up, and no exchange deals the texts by key.
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rates_are_the_closest_to_even_chances_that_meet_the_targets(spark):
     sizes = np.random.default_rng(2).integers(0, 300, 600)
     rows = [(k, "w " * int(n), "abc"[k % 3]) for k, n in enumerate(sizes)]

@@ -32,6 +32,8 @@ def runs(batch: pa.RecordBatch, text: str = "text", run_bytes: int = RUN_BYTES)
     starts = np.flatnonzero(np.diff(run, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
         yield batch.slice(int(start), int(end - start))
+    # Python workers outlive their tasks: what this one has freed must not stay with them.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -152,6 +152,43 @@ def _settled(rows: DataFrame, seed: int, max_copies: int) -> DataFrame:
     return rows.select("id", "row", "source_no", "size", "source_size", "target", "rate", copies.alias("copies"))
 
 
+def _drawn(row: Column, max_copies: int) -> Column:
+    """Copies of a document before rounding is settled: a number between 0 and 1 that
+    depends on the row only rounds its rate up or down."""
+    drawn = F.pmod(F.xxhash64("id", row, F.lit(-1)), F.lit(1 << 30)) / float(1 << 30)
+    return F.least(F.floor(F.col("rate") + drawn), F.lit(max_copies)).cast("long")
+
+
+def _with_rates(rows: DataFrame, solved: DataFrame, max_copies: int) -> DataFrame:
+    """Adds what is known of each row's source, and the row's rate by its size."""
+    full = (F.col("source_size") > 0) & (F.col("target") >= max_copies * F.col("source_size"))
+    tilted = F.when(F.col("size") == 0, F.lit(max_copies / 2)).otherwise(_tilted(F.col("m"), max_copies))
+    rate = F.when(full, F.lit(float(max_copies))).when((F.col("source_size") > 0) & (F.col("target") <= 0), F.lit(0.0)).otherwise(tilted)
+    solved = solved.withColumnRenamed("source", "of")
+    return rows.join(solved, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate)
+
+
+def _sized(docs: DataFrame, id: str, text: str, source: str) -> list[Column]:
+    return [docs[id].alias("id"), docs[source].alias("source"), word_count(docs[text]).alias("size")]
+
+
+def _mixture(docs: DataFrame, weights: Sequence[float], volume: float, max_copies: int, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The copies of every document, and the solved sources that their rates come from."""
+    # Repeated rows are told apart by their number among equals; all equals have one order.
+    again = Window.partitionBy("id", "source", "size").orderBy(F.lit(0))
+    sizes = docs.select(*_sized(docs, *columns)).withColumn("row", F.row_number().over(again)).transform(stored)
+    targets = source_targets(sizes, weights, volume, max_copies).transform(stored)
+    solved = source_multipliers(sizes, targets, max_copies)
+    rows = _with_rates(sizes, solved, max_copies).select(
+        "id", "row", "source_no", "size", "source_size", "target", "rate", _drawn(F.col("row"), max_copies).alias("copies"),
+    ).transform(stored)
+    for seed in range(ROUNDS):
+        rows = _settled(rows, seed, max_copies).transform(stored)
+    for _ in range(CLOSING):
+        rows = _closed(rows, max_copies).transform(stored)
+    return rows, solved
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -170,36 +207,34 @@ def mix_sources(
     table gives an empty result, and the same rows give the same copies in every
     run.
     """
-    sizes = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-    # Repeated rows are told apart by their number among equals; all equals have one order.
-    again = Window.partitionBy("id", "source", "size").orderBy(F.lit(0))
-    sizes = sizes.withColumn("row", F.row_number().over(again)).transform(stored)
-    targets = source_targets(sizes, weights, volume, max_copies).transform(stored)
-    solved = source_multipliers(sizes, targets, max_copies).withColumnRenamed("source", "of")
-    full = (F.col("source_size") > 0) & (F.col("target") >= max_copies * F.col("source_size"))
-    tilted = F.when(F.col("size") == 0, F.lit(max_copies / 2)).otherwise(_tilted(F.col("m"), max_copies))
-    rate = F.when(full, F.lit(float(max_copies))).when((F.col("source_size") > 0) & (F.col("target") <= 0), F.lit(0.0)).otherwise(tilted)
-    # A number between 0 and 1 that depends on the row only rounds its rate up or down.
-    drawn = F.pmod(F.xxhash64("id", "row", F.lit(-1)), F.lit(1 << 30)) / float(1 << 30)
-    rows = sizes.join(solved, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate).select(
-        "id", "row", "source_no", "size", "source_size", "target", "rate",
-        F.least(F.floor(F.col("rate") + drawn), F.lit(max_copies)).cast("long").alias("copies"),
-    ).transform(stored)
-    for seed in range(ROUNDS):
-        rows = _settled(rows, seed, max_copies).transform(stored)
-    for _ in range(CLOSING):
-        rows = _closed(rows, max_copies).transform(stored)
+    rows, _ = _mixture(docs, weights, volume, max_copies, (id, text, source))
     return rows.select(
         F.col("id").alias(id), "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"),
     )
 
 
-def mixed_documents(docs: DataFrame, id: str = "doc_id", **settings: object) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[float] = (3, 1, 2),
+    volume: float = 1.5,
+    max_copies: int = 2,
+    id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
     """The documents themselves, each as often as the mix takes it, with their own columns.
 
     Documents whose id repeats are taken as often as the mix takes one of them.
+    Nearly all copies follow from a document's own size and source. Only those that
+    rounding changed are looked up, so that texts need not be shuffled to meet them.
     """
-    copies = mix_sources(docs, id=id, **settings).groupBy(F.col(id).alias("_mixed")).agg(F.min("copies").alias("_copies"))
-    repeated = docs.join(copies.filter("_copies > 0"), F.col(id).eqNullSafe(F.col("_mixed")))
-    each = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return repeated.withColumn("_copy", each).select(*[docs[c] for c in docs.columns])
+    rows, solved = _mixture(docs, weights, volume, max_copies, (id, text, source))
+    drawn = _drawn(F.lit(1), max_copies)
+    changed = rows.withColumn("drawn", drawn).groupBy(F.col("id").alias("_id")).agg(
+        F.min("copies").alias("_copies"), F.min("drawn").alias("least"), F.max("drawn").alias("most"),
+    )
+    changed = changed.filter("least != _copies or most != _copies").select("_id", "_copies").transform(stored)
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), *_sized(docs, id, text, source))
+    taken = _with_rates(whole, solved, max_copies).join(changed, F.col("id").eqNullSafe(F.col("_id")), "left")
+    taken = taken.select("doc", F.coalesce("_copies", drawn).cast("int").alias("copies")).filter("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
