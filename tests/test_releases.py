@@ -11,6 +11,7 @@ from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA, ingest_vintage_l
 
 LOADED = dt.datetime(2021, 6, 1)
 SERIES = "CEU0000000001"
+VERSIONS = "series_id string, obs_date date, realtime_start date, value double"
 
 
 def versions(spark, rows):
@@ -45,6 +46,32 @@ def test_the_benchmark_compares_with_the_value_at_the_end_of_january(spark):
     assert found[may] == (None, 4.0, None, None)
 
 
+def test_benchmarks_shuffle_the_versions_once(spark, capsys):
+    month, january, february = dt.date(2020, 5, 1), dt.date(2021, 1, 8), dt.date(2021, 2, 5)
+    clean = spark.createDataFrame([(SERIES, month, january, 1.0), (SERIES, month, february, 2.0)], VERSIONS)
+    capsys.readouterr()
+    benchmark_restatements(clean).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_benchmarks_of_repeated_disputed_and_incomplete_rows(spark):
+    month, before, after = dt.date(2020, 5, 1), dt.date(2021, 1, 8), dt.date(2021, 2, 5)
+    later = LOADED + dt.timedelta(days=1)
+    rows = [
+        (SERIES, month, before, 4.0, LOADED), (SERIES, month, before, 5.0, later), (SERIES, month, before, None, later),
+        (SERIES, month, after, 6.0, None), (SERIES, month, after, None, None),
+        (None, month, after, 7.0, LOADED), (SERIES, None, after, 7.0, LOADED), (SERIES, month, None, 7.0, LOADED),
+        ("", month, after, None, LOADED), ("first seen", month, after, 0.0, LOADED),
+    ]
+    log = ingest_vintage_log(spark.createDataFrame(rows * 2, VINTAGE_LOG_SCHEMA))
+    found = {r.series_id: tuple(r)[1:] for r in benchmark_restatements(log).collect()}
+    assert found == {
+        SERIES: (2021, month, 5.0, 6.0, 1.0, pytest.approx(20.0)),
+        "": (2021, month, None, None, None, None),
+        "first seen": (2021, month, None, 0.0, None, None),
+    }
+
+
 def test_an_empty_log_has_no_releases(spark):
     none = versions(spark, [])
     assert release_calendar(none).count() == 0 and benchmark_restatements(none).count() == 0

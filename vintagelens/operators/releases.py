Find benchmark restatements with one shuffle of the versions

Symptom: benchmark_restatements shuffled every version three times to compare each February with the month before.
Evidence: Two of three exchanges came after copies were resolved, and the monthly grouping between them reduced nothing (10,761,850 rows in and out).
Fix: The last version of a calendar month is found by a window over series and month, which shares its shuffle and sort with the lookup of the earlier value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1114 -> 693 s, shuffle 9.05 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4991 -> 3324 s, shuffle 55.29 -> 34.45 GB, spill 6.65 -> 0.00 GB, read 5.75 -> 5.75 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 932 -> 704 s, shuffle 7.57 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,8 +1,7 @@
 """When figures are released, and what the yearly benchmark changes.
 
-Both operators take the clean versions table (one row per series, month and
-publication date) and aggregate it before anything else, so windows and joins
-see at most one row per series, month and calendar month of publication.
+Both operators take the clean versions table: one row per series, month and
+publication date.
 """
 
 from __future__ import annotations
@@ -42,19 +41,22 @@ def benchmark_restatements(versions: DataFrame) -> DataFrame:
     regular estimates in February. The value before is the one known at the end
     of January; a withdrawn or missing value gives a null restatement.
     """
-    published = F.trunc("realtime_start", "month").alias("published")
-    monthly = versions.groupBy("series_id", "obs_date", published).agg(F.max_by("value", "realtime_start").alias("value_after"))
-    history = Window.partitionBy("series_id", "obs_date").orderBy("published")
-    restated = monthly.withColumn("value_before", F.lag("value_after").over(history)).where(
-        (F.month("published") == 2) & (F.col("obs_date") <= F.add_months("published", -4))
+    history = Window.partitionBy("series_id", "obs_date").orderBy("realtime_start")
+    published = F.trunc("realtime_start", "month")
+    # Only the last version of a calendar month counts. Both windows use the same
+    # partitions and order, so the versions are shuffled and sorted once for them.
+    following = F.trunc(F.lead("realtime_start").over(history), "month")
+    monthly = versions.withColumn("following", following).where(~F.col("following").eqNullSafe(published))
+    restated = monthly.withColumn("value_before", F.lag("value").over(history)).where(
+        (F.month("realtime_start") == 2) & (F.col("obs_date") <= F.add_months(published, -4))
     )
-    change = F.col("value_after") - F.col("value_before")
+    change = F.col("value") - F.col("value_before")
     return restated.select(
         "series_id",
-        F.year("published").alias("benchmark_year"),
+        F.year("realtime_start").alias("benchmark_year"),
         "obs_date",
         "value_before",
-        "value_after",
+        F.col("value").alias("value_after"),
         change.alias("restatement"),
         pct_of(change, "value_before").alias("restatement_pct"),
     )
