@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vintagelens.operators.correlation import revision_matrix, wide_revision_matrix
 from vintagelens.operators.fit import fit_power_law, grouped_power_laws, volatility_for_size
 from vintagelens.operators.planning import history_gaps
+from vintagelens.operators.quality import series_quality_audit
 from vintagelens.operators.quantiles import exact_quantiles
 from vintagelens.operators.revisions import REVISION_COLUMNS, build_revision_table
 from vintagelens.operators.windows import bias_correction_backtest
@@ -37,6 +38,32 @@ def test_of_copies_loaded_together_the_larger_figure_counts(spark, backwards):
     assert [r.estimate_t for r in build_revision_table(log).collect()] == [7.0]
 
 
+def test_the_quality_audit_shuffles_versions_and_then_series(spark, capsys):
+    log = spark.createDataFrame([("CEU1", day("2020-01-01"), day("2020-02-05"), 1.0, NOW)], VINTAGE_LOG_SCHEMA)
+    capsys.readouterr()
+    series_quality_audit(log).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
+def test_the_quality_audit_of_repeated_disputed_and_incomplete_rows(spark):
+    jan, feb, apr, may = (day(f"2020-{m:02}-01") for m in (1, 2, 4, 5))
+    soon, later, reloaded = day("2020-06-05"), day("2020-07-03"), NOW + dt.timedelta(days=1)
+    rows = [
+        ("CEU1", jan, soon, 1.0, NOW), ("CEU1", jan, later, 2.0, NOW), ("CEU1", jan, later, None, reloaded),
+        ("CEU1", feb, soon, None, NOW), ("CEU1", feb, soon, 3.0, NOW),
+        ("CEU1", apr, soon, None, NOW), ("CEU1", apr, later, -1.0, reloaded), ("CEU1", may, soon, 0.0, None),
+        ("CEU1", None, soon, 1.0, NOW), (None, jan, soon, 1.0, NOW), ("", jan, None, None, None),
+    ]
+    log = spark.createDataFrame(rows * 2, VINTAGE_LOG_SCHEMA).repartition(3)
+    found = {r.series_id: tuple(r)[1:] for r in series_quality_audit(log).collect()}
+    assert found == {
+        "CEU1": (18, 4, 2, jan, may, [day("2020-03-01")], [jan, apr]),
+        None: (2, 2, 0, None, None, [], []),
+        "": (2, 2, 0, None, None, [], []),
+    }
+    assert series_quality_audit(log.where("false")).count() == 0
+
+
 @pytest.mark.parametrize("q", [0.0, 0.5, 0.98])
 def test_quantiles_of_large_groups_equal_percentile(spark, q):
     rng = np.random.default_rng(1)

Audit series with two shuffles of narrower rows

Symptom: series_quality_audit shuffled 623 MB to count gaps and conflicts in a log of 0.1 GB.
Evidence: Each version was shuffled with its value four times over, its date twice, then again by month and once more by series; grouping by month before the second shuffle only took 10.8 million rows to 9.2 million.
Fix: The audit keeps only whether the latest copy holds a figure, not the figure, and counts months and series from one shuffle by series after copies are folded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 874 -> 690 s, shuffle 8.13 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4290 -> 3249 s, shuffle 51.12 -> 34.38 GB, spill 14.29 -> 0.00 GB, read 5.75 -> 5.75 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1141 -> 604 MB; with hot keys, at 1 GB of input CPU 760 -> 742 s, shuffle 6.81 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,31 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelens.sources.vintage_log import rejection_reason, version_order
+from vintagelens.sources.vintage_log import rejection_reason
 
 
 def series_quality_audit(landed: DataFrame) -> DataFrame:
     """Per series: rows, invalid rows, versions whose copies disagree, the months
     it covers, those missing in between and those withdrawn at last.
 
-    Rows are counted per version, versions per month and months per series, so
-    that copies collapse before the first shuffle. Only valid rows count beyond
-    ``n_invalid``; a null value differs from every figure."""
+    Rows are counted per version, so that copies collapse before the first
+    shuffle. The second brings the versions of a series together, to count its
+    months; they are few, as a month has one version per publication date. Only
+    valid rows count beyond ``n_invalid``; a null value differs from every figure."""
     rows = landed.withColumn("valid", rejection_reason(landed).isNull())
     value, valid = F.when(F.col("valid"), F.col("value")), F.count_if("valid")
     one_sided = (F.count(value) > 0) & (F.count(value) < valid)
+    # Which copy counts, as in copy_order, where only a withdrawal matters here.
+    latest = F.max(F.when(F.col("valid"), F.struct("loaded_at", F.col("value").isNotNull().alias("has_figure"))))
     versions = rows.groupBy("series_id", "obs_date", "realtime_start").agg(
         F.count("*").alias("n_rows"),
         valid.alias("n_valid"),
         F.coalesce(one_sided | (F.min(value) < F.max(value)), F.lit(False)).alias("conflict"),
-        F.max_by("value", F.when(F.col("valid"), version_order())).alias("value"),
+        latest.getField("has_figure").alias("has_figure"),
     )
     usable = F.col("n_valid") > 0
-    months = versions.groupBy("series_id", "obs_date").agg(
+    months = versions.repartition("series_id").groupBy("series_id", "obs_date").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_valid").alias("n_valid"),
         F.count_if("conflict").alias("n_conflicts"),
-        F.max_by("value", F.when(usable, F.col("realtime_start"))).isNull().alias("withdrawn"),
+        (~F.max_by("has_figure", F.when(usable, F.col("realtime_start")))).alias("withdrawn"),
     )
     held = F.when(usable, F.col("obs_date"))
     dates = lambda column: F.array_sort(F.collect_list(column))
