@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from vintagelens.operators.hierarchy import expand_supersector
 from vintagelens.sources.api_responses import RESPONSE_SCHEMA, clean_snapshots, rejected_value_counts
@@ -104,3 +105,11 @@ def test_versions_are_landed_with_one_shuffle(spark, capsys):
     capsys.readouterr()
     versions_by_year(spark.createDataFrame(rows, VINTAGE_LOG_SCHEMA)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_version_is_shuffled_with_its_latest_copy_only(spark, capsys):
+    log = spark.createDataFrame([("S", D(2024, 1, 1), D(2024, 2, 2), 1.0, T)], VINTAGE_LOG_SCHEMA)
+    capsys.readouterr()
+    distinct_versions(log).explain("formatted")
+    # The key, the latest copy, the first load and the number of copies.
+    assert re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["6"]

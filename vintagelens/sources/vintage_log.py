Shuffle the latest copy of a version once, not field by field

Symptom: benchmark_restatements still shuffled 279 MB only to bring copies of versions together.
Evidence: Each row carried the value beside a record that holds the same value and load time to order the copies by.
Fix: distinct_versions takes the latest such record itself and reads the value and the last load time from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1114 -> 693 s, shuffle 9.05 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4991 -> 3324 s, shuffle 55.29 -> 34.45 GB, spill 6.65 -> 0.00 GB, read 5.75 -> 5.75 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 932 -> 704 s, shuffle 7.57 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -102,12 +102,13 @@ def distinct_versions(valid: DataFrame) -> DataFrame:
     delivery.  Partial aggregation collapses repeated deliveries before the
     shuffle, so a hot group of copies never lands in one task whole.
     """
-    return valid.groupBy("series_id", "obs_date", "realtime_start").agg(
-        F.max_by("value", copy_order()).alias("value"),
+    versions = valid.groupBy("series_id", "obs_date", "realtime_start").agg(
+        F.max(copy_order()).alias("latest"),
         F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
         F.count(F.lit(1)).alias("copies"),
     )
+    last_loaded_at = F.col("latest.loaded_at").alias("last_loaded_at")
+    return versions.select("series_id", "obs_date", "realtime_start", "latest.value", "first_loaded_at", last_loaded_at, "copies")
 
 
 def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
