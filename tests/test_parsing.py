@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
+
 from vintagelens.operators.hierarchy import expand_supersector
 from vintagelens.sources.api_responses import RESPONSE_SCHEMA, clean_snapshots, rejected_value_counts
 from vintagelens.sources.classification import industry_universe, parse_industries
-from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA, distinct_versions, versions_by_year
+from vintagelens.sources import vintage_log
+from vintagelens.sources.vintage_log import VINTAGE_LOG_SCHEMA, distinct_versions, land_vintage_log, versions_by_year
 
 D = dt.date
 T = dt.datetime(2025, 10, 1)
@@ -113,3 +116,27 @@ def test_a_version_is_shuffled_with_its_latest_copy_only(spark, capsys):
     distinct_versions(log).explain("formatted")
     # The key, the latest copy, the first load and the number of copies.
     assert re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["6"]
+
+
+def test_versions_are_placed_without_a_sampling_pass(spark, capsys):
+    log = spark.createDataFrame([("S", D(2024, 1, 1), D(2024, 2, 2), 1.0, T)], VINTAGE_LOG_SCHEMA)
+    capsys.readouterr()
+    versions_by_year(log).explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("task_rows", [3, 1_000_000])
+def test_valid_rows_are_landed_by_year_and_the_others_kept_apart(spark, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr(vintage_log, "TASK_ROWS", task_rows)
+    good = [(f"S{k % 4}", D(year, month, 1), D(2024, 2, 2), float(k), T) for year in (1939, 2020, 2021) for month in (1, 2) for k in range(6)]
+    bad = [(None, *good[0][1:]), ("S1", None, *good[0][2:]), ("S1", D(2020, 1, 2), *good[0][2:]), (*good[0][:3], -1.0, None)]
+    for name, rows in (("clean", good), ("mixed", good + bad), ("rejected", bad), ("empty", [])):
+        log = spark.createDataFrame(rows * 2, VINTAGE_LOG_SCHEMA)
+        versions, quarantine = str(tmp_path / name / "versions"), str(tmp_path / name / "quarantine")
+        landed = land_vintage_log(log, versions, quarantine).collect()
+        held = good if name in ("clean", "mixed") else []
+        assert sorted(landed) == sorted(distinct_versions(spark.createDataFrame(held * 2, VINTAGE_LOG_SCHEMA)).collect())
+        kept = spark.read.parquet(quarantine)
+        assert kept.columns == [*VINTAGE_LOG_SCHEMA.names, "reason"]
+        assert kept.count() == (2 * len(bad) if name in ("mixed", "rejected") else 0)
+        assert {p.name for p in (tmp_path / name / "versions").glob("obs_year=*")} == {f"obs_year={r[1].year}" for r in held}

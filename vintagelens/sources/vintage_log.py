Land the version log without sampling it for ranges

Symptom: ingest_vintage_log read its log three times: to sample ranges, to land the versions, and to look for rejected rows.
Evidence: The sampling pass also folded all copies in Python, as the landing pass does again; it took 14 of 92 s of JVM CPU.
Fix: One light count of valid and rejected rows by year sets how many tasks a year gets, and tells whether there are rejected rows to write. Each year still lands in few files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1358 -> 1259 s, shuffle 2.79 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.03 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 7159 -> 6307 s, shuffle 16.75 -> 15.91 GB, spill 0.00 -> 0.00 GB, read 25.20 -> 12.23 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 537 -> 738 MB; with hot keys, at 1 GB of input CPU 1389 -> 1098 s, shuffle 2.69 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.00 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -36,6 +36,9 @@ VERSION_COLUMNS = [
     "copies",
 ]
 
+# About so many rows of an observation year are landed by one task; larger years are shared out.
+TASK_ROWS = 1_000_000
+
 
 def read_vintage_log(spark: SparkSession, path: str) -> DataFrame:
     """Read landed version rows with the declared schema."""
@@ -122,19 +125,34 @@ def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from folded.select(names).rename_columns(VERSION_COLUMNS).combine_chunks().to_batches()
 
 
-def versions_by_year(valid: DataFrame) -> DataFrame:
+def year_sizes(raw: DataFrame) -> Row:
+    """Number of observation years with valid rows, rows of the largest, and rejected rows in all."""
+    reason = rejection_reason(raw)
+    by_year = raw.groupBy(F.year("obs_date")).agg(F.count_if(reason.isNull()).alias("valid"), F.count(reason).alias("rejected"))
+    largest, rejected = F.coalesce(F.max("valid"), F.lit(0)), F.coalesce(F.sum("rejected"), F.lit(0))
+    return by_year.agg(F.count_if(F.col("valid") > 0).alias("years"), largest.alias("largest"), rejected.alias("rejected")).first()
+
+
+def versions_by_year(valid: DataFrame, sizes: Row | None = None) -> DataFrame:
     """The rows of :func:`distinct_versions` with their obs_year, each year in few tasks.
 
-    Rows are shuffled once, into ranges of year and series, which also brings
-    all copies of a version together.  Copies are folded before that, so that a
-    version delivered very often does not reach its task copy by copy.
+    Rows are shuffled once, to the tasks of their year by series, which also
+    brings all copies of a version together.  Copies are folded before that, so
+    that a version delivered very often does not reach its task copy by copy.
+    ``sizes`` (of :func:`year_sizes`) sets the number of tasks; it is counted if
+    not given.
     """
+    sizes = sizes or year_sizes(valid)
+    shares = 1 + sizes.largest // TASK_ROWS
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VINTAGE_LOG_SCHEMA[:4])
     folded = valid.select(*VINTAGE_LOG_SCHEMA.names).mapInArrow(
         _fold_copies, f"{kinds}, first_loaded_at timestamp, last_loaded_at timestamp, copies long"
     )
-    placed = folded.withColumn("obs_year", F.year("obs_date")).repartitionByRange("obs_year", "series_id")
-    versions = placed.groupBy("obs_year", *VERSION_COLUMNS[:3]).agg(
+    # Task numbers are taken modulo the number of tasks, so that successive years get tasks of their own.
+    task = F.col("obs_year") * shares + F.pmod(F.hash("series_id"), F.lit(shares))
+    placed = folded.withColumn("obs_year", F.year("obs_date")).withColumn("task", task.cast("int"))
+    together = placed.repartitionById(max(1, sizes.years * shares), "task")
+    versions = together.groupBy("obs_year", *VERSION_COLUMNS[:3], "task").agg(
         F.max_by("value", F.struct("last_loaded_at", "value")).alias("value"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),
@@ -158,14 +176,16 @@ def land_vintage_log(raw: DataFrame, versions_path: str, quarantine_path: str) -
     versions table as read back from storage.
     """
     valid, quarantine = split_valid(raw)
-    versions = versions_by_year(valid)
+    sizes = year_sizes(raw)
+    versions = versions_by_year(valid, sizes)
     (
         versions.sortWithinPartitions("obs_year", "series_id", "obs_date", "realtime_start")
         .write.mode("overwrite")
         .partitionBy("obs_year")
         .parquet(versions_path)
     )
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    # A log without rejected rows is not read again for them.
+    quarantine.where(F.lit(sizes.rejected > 0)).write.mode("overwrite").parquet(quarantine_path)
     spark = raw.sparkSession
     return spark.read.schema(versions.schema).parquet(versions_path).select(*VERSION_COLUMNS)
 
